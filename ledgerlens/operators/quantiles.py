@@ -80,3 +80,79 @@ def exact_percentiles(df: DataFrame, col: str, qs: list[float]) -> list[float |
         a, b = found[f], found[cl]
         out.append(a + (pos - f) * (b - a) if cl != f else a)
     return out
+
+
+def exact_percentiles_many(df: DataFrame, cols: list[str], qs: list[float]) -> dict[str, list[float | None]]:
+    """``exact_percentiles`` for several columns at once, in a fixed number of jobs.
+
+    One aggregate gives counts and ranges, one the approximate brackets, one the rows below each
+    bracket; the rows inside all brackets are then read in a single job. A bracket that turns out
+    too wide falls back to narrowing for that column alone.
+    """
+    if not cols:
+        return {}
+    stats = df.agg(
+        *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
+        *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
+    plan = []  # (col index, rank, probe low q, probe high q)
+    for i, _c in enumerate(cols):
+        n = stats[f"n{i}"]
+        if n == 0:
+            continue
+        for q in qs:
+            for r in {math.floor(q * (n - 1)), math.ceil(q * (n - 1))}:
+                base = r / max(n - 1, 1)
+                d = 2.0 / ACCURACY
+                plan.append((i, r, max(0.0, base - d), min(1.0, base + d)))
+    plan = sorted(set(plan))
+    if plan:
+        approx = df.agg(
+            *[F.percentile_approx(F.col(cols[i]).cast("double"), [ql, qh], ACCURACY).alias(f"p{k}")
+              for k, (i, _r, ql, qh) in enumerate(plan)]
+        ).collect()[0]
+        brackets = [tuple(approx[f"p{k}"]) for k in range(len(plan))]
+        counts = df.agg(
+            *[F.count_if(F.col(cols[i]).cast("double") < F.lit(brackets[k][0])).alias(f"b{k}")
+              for k, (i, _r, _a, _b) in enumerate(plan)],
+            *[F.count_if(F.col(cols[i]).cast("double") <= F.lit(brackets[k][1])).alias(f"a{k}")
+              for k, (i, _r, _a, _b) in enumerate(plan)],
+        ).collect()[0]
+    found: dict[tuple[int, int], float] = {}
+    reads = []
+    for k, (i, r, _ql, _qh) in enumerate(plan):
+        lo, hi = brackets[k]
+        below, upto = counts[f"b{k}"], counts[f"a{k}"]
+        if below <= r < upto and upto - below <= MAX_READ:
+            reads.append((k, i, r, lo, hi, below))
+        else:
+            vals = df.where(F.col(cols[i]).isNotNull()).select(F.col(cols[i]).cast("double").alias("v"))
+            found[(i, r)] = _kth(vals, "v", r, stats[f"lo{i}"], stats[f"hi{i}"], 0)
+    if reads:
+        # One scan: every value is emitted once for each bracket that holds it.
+        hits = []
+        for k, i, _r, lo, hi, _below in reads:
+            c = F.col(cols[i]).cast("double")
+            hits.append(F.when((c >= F.lit(lo)) & (c <= F.lit(hi)), F.struct(F.lit(k).alias("k"), c.alias("v"))))
+        parts = df.select(F.explode(F.array(*hits)).alias("e")).where(F.col("e").isNotNull()).select("e.k", "e.v")
+        got: dict[int, list[float]] = {}
+        for row in parts.collect():
+            got.setdefault(row["k"], []).append(row["v"])
+        for k, i, r, _lo, _hi, below in reads:
+            vals = sorted(got.get(k, []))
+            found[(i, r)] = vals[r - below]
+    out = {}
+    for i, c in enumerate(cols):
+        n = stats[f"n{i}"]
+        res = []
+        for q in qs:
+            if n == 0:
+                res.append(None)
+                continue
+            pos = q * (n - 1)
+            f, cl = math.floor(pos), math.ceil(pos)
+            a, b = found[(i, f)], found[(i, cl)]
+            res.append(a + (pos - f) * (b - a) if cl != f else a)
+        out[c] = res
+    return out
