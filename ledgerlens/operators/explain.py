@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 PREFIX = "This transaction was flagged as anomalous because: "
 INDICATOR_COLUMNS = ["location", "txn_type", "device", "most_common_location"]
@@ -60,7 +61,7 @@ def top_contributions(
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def two_decimals(v: pd.Series) -> pd.Series:
     """Value with exactly two decimals, correctly rounded from its binary value (halves to even)."""
     return v.map(lambda x: None if pd.isna(x) else f"{x:.2f}")
