@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import cut_lineage
+
 DAY_US = 86_400 * 1_000_000
 DEFAULT_SLICE_SECONDS = 3600
 _EPOCH = _dt.datetime(1970, 1, 1)
@@ -209,6 +211,9 @@ def sequence_features(
     joined = within.join(slices, ["user_id", "__s"], "inner").withColumn(
         "__prefix", (F.col("__before") + F.col("__run")).cast("long")
     )
+    if count_24h:
+        # Rows and probes are both read from the joined table: materialise it once.
+        joined = cut_lineage(joined)
 
     prev_t = F.coalesce(F.col("__prev_in.t"), F.col("__prev_slice.t"))
     prev_ld = F.coalesce(F.col("__prev_in.ld"), F.col("__prev_slice.ld"))
@@ -255,7 +260,8 @@ def engineer_features(
     Per-user values cover the user's whole history, earlier and later rows alike; nothing is imputed.
     """
     base = df.select(key, *SOURCE)
-    seq = sequence_features(base, key, slice_seconds=slice_seconds, carry=["txn_type", "txn_amount"])
+    # The sequence result feeds both the rows and a per-user aggregate: materialise it once.
+    seq = cut_lineage(sequence_features(base, key, slice_seconds=slice_seconds, carry=["txn_type", "txn_amount"]))
     profile = user_profile(base).join(location_change_freq(seq), "user_id", "inner")
     out = seq.join(profile, "user_id", "inner")
     out = calendar_flags(cyclic_hour(out))
