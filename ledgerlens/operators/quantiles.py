@@ -72,7 +72,7 @@ def exact_percentiles(df: DataFrame, col: str, qs: list[float]) -> list[float |
         below, upto = counts[f"b{i}"], counts[f"a{i}"]
         if not (below <= r < upto):
             lo, hi, below = stats["lo"], stats["hi"], 0
-        found[r] = _kth(vals, "v", r, lo, hi, below)
+        found[r] = lo if lo == hi else _kth(vals, "v", r, lo, hi, below)
     out = []
     for q in qs:
         pos = q * (n - 1)
@@ -108,11 +108,19 @@ def exact_percentiles_many(df: DataFrame, cols: list[str], qs: list[float]) -> d
                 plan.append((i, r, max(0.0, base - d), min(1.0, base + d)))
     plan = sorted(set(plan))
     if plan:
+        # One approximate-percentile buffer per column, probed at every bracket edge of that column.
+        probes: dict[int, list[float]] = {}
+        for i, _r, ql, qh in plan:
+            probes.setdefault(i, []).extend([ql, qh])
         approx = df.agg(
-            *[F.percentile_approx(F.col(cols[i]).cast("double"), [ql, qh], ACCURACY).alias(f"p{k}")
-              for k, (i, _r, ql, qh) in enumerate(plan)]
+            *[F.percentile_approx(F.col(cols[i]).cast("double"), ps, ACCURACY).alias(f"p{i}") for i, ps in probes.items()]
         ).collect()[0]
-        brackets = [tuple(approx[f"p{k}"]) for k in range(len(plan))]
+        seen: dict[int, int] = {}
+        brackets = []
+        for i, _r, _ql, _qh in plan:
+            j = seen.get(i, 0)
+            brackets.append((approx[f"p{i}"][j], approx[f"p{i}"][j + 1]))
+            seen[i] = j + 2
         counts = df.agg(
             *[F.count_if(F.col(cols[i]).cast("double") < F.lit(brackets[k][0])).alias(f"b{k}")
               for k, (i, _r, _a, _b) in enumerate(plan)],
@@ -124,11 +132,16 @@ def exact_percentiles_many(df: DataFrame, cols: list[str], qs: list[float]) -> d
     for k, (i, r, _ql, _qh) in enumerate(plan):
         lo, hi = brackets[k]
         below, upto = counts[f"b{k}"], counts[f"a{k}"]
-        if below <= r < upto and upto - below <= MAX_READ:
+        if below <= r < upto and lo == hi:
+            found[(i, r)] = lo
+        elif below <= r < upto and upto - below <= MAX_READ:
             reads.append((k, i, r, lo, hi, below))
         else:
             vals = df.where(F.col(cols[i]).isNotNull()).select(F.col(cols[i]).cast("double").alias("v"))
-            found[(i, r)] = _kth(vals, "v", r, stats[f"lo{i}"], stats[f"hi{i}"], 0)
+            if below <= r < upto:
+                found[(i, r)] = _kth(vals, "v", r, lo, hi, below)
+            else:
+                found[(i, r)] = _kth(vals, "v", r, stats[f"lo{i}"], stats[f"hi{i}"], 0)
     if reads:
         # One scan: every value is emitted once for each bracket that holds it.
         hits = []
