@@ -108,20 +108,27 @@ def normalize_timestamp(text: F.Column) -> F.Column:
     not a real one (31 April, 29 February of a common year, second 60).
 
     The layout is chosen by a whole-text match; its numbers are then read from one split of the text
-    on non-digits.
+    on non-digits. The text and its split are bound once, as lambda arguments, so the expression
+    refers to ``text`` a single time: when Spark inlines the result into a filter below the
+    projection that computes it, the condition stays the size of one parse.
     """
-    nums = F.split(text, "[^0-9]+", -1)
-    options = []
-    for pattern, names in TIMESTAMP_LAYOUTS:
-        # A matching text starts with a digit, so piece i is the i-th number of the layout.
-        fields = {n: F.get(nums, i).cast("int") for i, n in enumerate(names)}
-        y, m, d = fields["y"], fields["m"], fields["d"]
-        hh = fields.get("H", F.lit(0))
-        mi = fields.get("M", F.lit(0))
-        ss = fields.get("S", F.lit(0))
-        made = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss.cast("decimal(16,6)"))
-        options.append(F.when(text.rlike(pattern), F.when((ss <= 59) & (y >= 1), made)))
-    return F.coalesce(*options)
+
+    def from_parts(x: F.Column) -> F.Column:
+        t, nums = x["t"], x["nums"]
+        options = []
+        for pattern, names in TIMESTAMP_LAYOUTS:
+            # A matching text starts with a digit, so piece i is the i-th number of the layout.
+            fields = {n: F.get(nums, i).cast("int") for i, n in enumerate(names)}
+            y, m, d = fields["y"], fields["m"], fields["d"]
+            hh = fields.get("H", F.lit(0))
+            mi = fields.get("M", F.lit(0))
+            ss = fields.get("S", F.lit(0))
+            made = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss.cast("decimal(16,6)"))
+            options.append(F.when(t.rlike(pattern), F.when((ss <= 59) & (y >= 1), made)))
+        return F.coalesce(*options)
+
+    bound = F.transform(F.array(text), lambda t: F.struct(t.alias("t"), F.split(t, "[^0-9]+", -1).alias("nums")))
+    return F.get(F.transform(bound, from_parts), 0)
 
 
 def strict_parts(line: F.Column) -> F.Column:
