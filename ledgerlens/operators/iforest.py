@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.quantiles import exact_percentiles
-from ledgerlens.session import ship_package
+from ledgerlens.session import cut_lineage, ship_package
 
 EULER_GAMMA = 0.5772156649
 MAX_FOREST_NODES = 5_000_000
@@ -246,6 +246,48 @@ def grow_tree(x: np.ndarray, tree_id: int, seed: int, psi: int) -> list[tuple]:
     return out
 
 
+def training_pool(data: DataFrame, key: str, seed: int, pool_n: int, n: int) -> DataFrame:
+    """The ``pool_n`` rows of lowest key hash (ties by key), materialised.
+
+    Only rows whose hash falls under a cutoff worth about four pools are ranked, so the final top-k
+    merge receives a few pools of rows however many tasks read the data. A full pool proves that no
+    row above the cutoff could have entered it; a short one (improbable) retries with a wider cutoff.
+    """
+    hashed = data.withColumn("__u", unit_hash_col(F.concat_ws(":", F.lit(str(seed)), F.col(key))))
+    want = min(pool_n, n)
+    cutoff = min(1.0, 4.0 * pool_n / max(n, 1))
+    while True:
+        cand = hashed.where(F.col("__u") < F.lit(cutoff)) if cutoff < 1.0 else hashed
+        pool = cut_lineage(cand.orderBy("__u", key).limit(pool_n))
+        if cutoff >= 1.0 or pool.count() >= want:
+            return pool
+        cutoff = min(1.0, cutoff * 4.0)
+
+
+# Largest pool (rows times columns) joined by broadcast; the pool is bounded by its limit.
+MAX_BROADCAST_POOL_CELLS = 20_000_000
+
+
+def tree_samples(pool: DataFrame, key: str, seed: int, n_trees: int, psi: int, pool_n: int) -> DataFrame:
+    """Rows of every tree: per tree, the ``psi`` pool rows of lowest (seed, tree, key) hash.
+
+    Ranking runs on keys alone (pool size times trees narrow rows); the chosen keys then take their
+    features from the pool, which holds at most ``pool_n`` rows, by a broadcast join when that bound
+    times its width is small enough.
+    """
+    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)).cast("array<long>"))
+    # The pool leaves its top-k in one partition; spread its keys so the hashing runs on every core.
+    cores = pool.sparkSession.sparkContext.defaultParallelism
+    per_tree = pool.select(key).repartition(cores).select(key, trees.alias("tree_id")).withColumn(
+        "__v", unit_hash_col(F.concat_ws(":", F.lit(str(seed)), F.col("tree_id"), F.col(key)))
+    )
+    chosen = lowest(per_tree, ["__v", key], psi, ["tree_id"]).select(key, "tree_id")
+    side = pool.drop("__u")
+    if pool_n * len(side.columns) <= MAX_BROADCAST_POOL_CELLS:
+        side = F.broadcast(side)
+    return chosen.join(side, key, "inner")
+
+
 def fit(
     spark: SparkSession,
     rows: DataFrame,
@@ -266,14 +308,8 @@ def fit(
     psi = min(max_samples, n)
     pool_n = max(pool_size, psi)
     data = rows.select(F.col(key), *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    pool = data.withColumn("__u", unit_hash_col(F.concat_ws(":", F.lit(str(seed)), F.col(key)))).orderBy(
-        "__u", key
-    ).limit(pool_n)
-    per_tree = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)).cast("array<long>")))
-    per_tree = per_tree.withColumn(
-        "__v", unit_hash_col(F.concat_ws(":", F.lit(str(seed)), F.col("tree_id"), F.col(key)))
-    )
-    sample = lowest(per_tree, ["__v", key], psi, ["tree_id"]).drop("rank", "__u", "__v")
+    pool = training_pool(data, key, seed, pool_n, n)
+    sample = tree_samples(pool, key, seed, n_trees, psi, pool_n)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
@@ -292,4 +328,7 @@ def fit(
             }
         )
 
-    return sample.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
+    # The samples are small, so adaptive execution would merge them into one partition and grow every
+    # tree in one task; an explicit partition count on tree_id keeps the trees spread over the cores.
+    spread = min(n_trees, spark.sparkContext.defaultParallelism * 2)
+    return sample.repartition(spread, "tree_id").groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
