@@ -6,6 +6,8 @@ computed without ever placing one user's whole history in one task: rows are par
 ``(user_id, time slice)``, and a per-slice summary table (rows per slice and the last row of each
 slice) carries the state across slice boundaries. A very active account therefore spreads over as many
 tasks as it has slices, while the summary table stays small per user (one row per non-empty slice).
+A slice that still holds more than a row budget (a burst, or an account busier than the slice width
+allows) is cut into equal time spans, so no task holds much more than the budget.
 
 The 24-hour count of a row at time ``t`` is ``prefix(row) - prefix(t - 24h)``: the number of the
 user's rows up to and including the row, minus those at or before ``t - 24h``. The second term is
@@ -147,18 +149,50 @@ def most_common_location(df: DataFrame, col: str = "location") -> DataFrame:
 
 # ---------------------------------------------------------------- sequence features
 
+# Rows and probes one (user, slice) task may hold before the slice is cut into finer time spans. The
+# table of over-full slices has at most (rows and probes) / this many entries, so it is broadcast:
+# 100 billion rows give at most 200,000 entries of three numbers and a user id.
+DEFAULT_MAX_SLICE_ROWS = 1_000_000
+MIN_BROADCAST_BUDGET = 100_000
+
+
+def split_hot_slices(parts: DataFrame, slice_us: int, max_rows: int) -> DataFrame:
+    """Add ``__sub``, the time span of each row or probe within its (user, slice).
+
+    A slice holding more than ``max_rows`` rows and probes (a very active account, a burst) is cut
+    into ``2^j`` equal spans with ``2^j >= count / max_rows``; every other slice is one span, 0. Spans
+    are time ranges, so (slice, span) order is time order. The over-full slices are found by one
+    partially aggregated count in the same query; their table holds at most ``rows / max_rows``
+    entries, which bounds the broadcast.
+    """
+    counts = parts.groupBy("user_id", "__s").agg(F.count(F.lit(1)).alias("__c"))
+    spans = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("__c") / F.lit(float(max_rows)))))
+    hot = counts.where(F.col("__c") > F.lit(max_rows)).select(
+        "user_id", "__s", F.ceil(F.lit(float(slice_us)) / spans).cast("long").alias("__w")
+    )
+    # The bound is worth a broadcast only for a large budget; small budgets use a shuffle join.
+    side = F.broadcast(hot) if max_rows >= MIN_BROADCAST_BUDGET else hot
+    width = F.coalesce(F.col("__w"), F.lit(slice_us))
+    offset = F.col("__t") - F.col("__s") * F.lit(slice_us)
+    return parts.join(side, ["user_id", "__s"], "left").withColumn(
+        "__sub", F.floor(offset / width).cast("long")
+    ).drop("__w")
+
+
 
 def sequence_features(
     df: DataFrame,
     key: str,
     *,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    max_slice_rows: int = DEFAULT_MAX_SLICE_ROWS,
     count_24h: bool = True,
     carry: list[str] | None = None,
 ) -> DataFrame:
     """Per row: ``seq``, ``time_since_last_txn``, ``is_new_location``, ``geo_device_mismatch`` and,
     when asked, ``txn_count_24hr``. Input needs ``key``, ``user_id``, ``timestamp``, ``location`` and
-    ``device`` with non-null user and time. ``carry`` names extra columns passed through.
+    ``device`` with non-null user and time. ``carry`` names extra columns passed through. Slices with
+    more than ``max_slice_rows`` rows and probes are cut into finer time spans.
     """
     carry = [c for c in (carry or []) if c not in (key, "user_id", "timestamp", "location", "device")]
     slice_us = int(slice_seconds) * 1_000_000
@@ -184,8 +218,10 @@ def sequence_features(
             *[F.lit(None).cast(real.schema[c].dataType).alias(c) for c in ["__ld", "timestamp", "location", "device", *carry]],
         )
         parts = real.unionByName(probes)
+    parts = split_hot_slices(parts, slice_us, max_slice_rows)
+    cell = ["user_id", "__s", "__sub"]
 
-    w_slice = Window.partitionBy("user_id", "__s").orderBy("__t", "__kind", "__k")
+    w_slice = Window.partitionBy(*cell).orderBy("__t", "__kind", "__k")
     is_real = F.col("__kind") == 0
     point = F.when(is_real, F.struct(F.col("__t").alias("t"), F.col("__ld").alias("ld")))
     within = parts.select(
@@ -195,20 +231,19 @@ def sequence_features(
     )
 
     # One row per non-empty (user, slice): its real-row count and its last real row.
-    slices = parts.groupBy("user_id", "__s").agg(
+    slices = parts.groupBy(*cell).agg(
         F.sum(F.when(is_real, 1).otherwise(0)).alias("__n"),
         F.max(F.when(is_real, F.struct(F.col("__t").alias("t"), F.col("__k").alias("k"), F.col("__ld").alias("ld")))).alias(
             "__last"
         ),
     )
-    w_user = Window.partitionBy("user_id").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    w_user = Window.partitionBy("user_id").orderBy("__s", "__sub").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
-        "user_id",
-        "__s",
+        *cell,
         F.coalesce(F.sum("__n").over(w_user), F.lit(0)).alias("__before"),
         F.last(F.col("__last"), ignorenulls=True).over(w_user).alias("__prev_slice"),
     )
-    joined = within.join(slices, ["user_id", "__s"], "inner").withColumn(
+    joined = within.join(slices, cell, "inner").withColumn(
         "__prefix", (F.col("__before") + F.col("__run")).cast("long")
     )
     if count_24h:
@@ -253,7 +288,11 @@ def user_profile(df: DataFrame) -> DataFrame:
 
 
 def engineer_features(
-    df: DataFrame, key: str = "txn_id", *, slice_seconds: int = DEFAULT_SLICE_SECONDS
+    df: DataFrame,
+    key: str = "txn_id",
+    *,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    max_slice_rows: int = DEFAULT_MAX_SLICE_ROWS,
 ) -> DataFrame:
     """The behaviour feature table: one row per input row (non-null user and time), keyed by ``key``.
 
@@ -261,7 +300,11 @@ def engineer_features(
     """
     base = df.select(key, *SOURCE)
     # The sequence result feeds both the rows and a per-user aggregate: materialise it once.
-    seq = cut_lineage(sequence_features(base, key, slice_seconds=slice_seconds, carry=["txn_type", "txn_amount"]))
+    seq = cut_lineage(
+        sequence_features(
+            base, key, slice_seconds=slice_seconds, max_slice_rows=max_slice_rows, carry=["txn_type", "txn_amount"]
+        )
+    )
     profile = user_profile(base).join(location_change_freq(seq), "user_id", "inner")
     out = seq.join(profile, "user_id", "inner")
     out = calendar_flags(cyclic_hour(out))

@@ -59,3 +59,35 @@ def test_slices_do_not_change_features(spark, sf001):
     a = FE.engineer_features(u, "txn_id", slice_seconds=60).toPandas()
     b = FE.engineer_features(u, "txn_id", slice_seconds=7 * 86400).toPandas()
     assert_frames_match(a, b, ["txn_id"])
+
+
+def test_split_slices_do_not_change_features(spark, sf001):
+    from ledgerlens.operators import features as FE
+    from ledgerlens.plans.common import usable_txns
+
+    u = usable_txns(spark, sf001)
+    whole = FE.engineer_features(u, "txn_id", slice_seconds=7 * 86400).toPandas()
+    # Every week slice of an account with more than three rows and probes is cut into finer spans.
+    split = FE.engineer_features(u, "txn_id", slice_seconds=7 * 86400, max_slice_rows=3).toPandas()
+    assert_frames_match(split, whole, ["txn_id"])
+
+
+def test_hot_slices_are_cut(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import features as FE
+
+    # Made-up rows: one account with 100 rows spread over one hour, another with 2.
+    hour = 3600 * 1_000_000
+    rows = spark.createDataFrame(
+        [("busy", 5 * hour + i * 36_000_000) for i in range(100)] + [("calm", 5 * hour), ("calm", 5 * hour + 7)],
+        "user_id string, __t long",
+    ).withColumn("__s", F.floor(F.col("__t") / F.lit(hour)).cast("long"))
+    cut = FE.split_hot_slices(rows, hour, 10)
+    got = cut.groupBy("user_id").agg(F.countDistinct("__sub").alias("spans"), F.max(F.col("__sub")).alias("last"))
+    by_user = {r["user_id"]: (r["spans"], r["last"]) for r in got.collect()}
+    per_span = cut.where(F.col("user_id") == "busy").groupBy("__sub").count().agg(F.max("count")).first()[0]
+    assert per_span <= 10
+    assert by_user["calm"] == (1, 0)
+    # 100 rows over a budget of 10 need 16 spans of equal time; each holds six or seven rows.
+    assert by_user["busy"] == (16, 15)
