@@ -156,16 +156,17 @@ DEFAULT_MAX_SLICE_ROWS = 1_000_000
 MIN_BROADCAST_BUDGET = 100_000
 
 
-def split_hot_slices(parts: DataFrame, slice_us: int, max_rows: int) -> DataFrame:
+def split_hot_slices(parts: DataFrame, slice_us: int, max_rows: int, cells: DataFrame | None = None) -> DataFrame:
     """Add ``__sub``, the time span of each row or probe within its (user, slice).
 
     A slice holding more than ``max_rows`` rows and probes (a very active account, a burst) is cut
     into ``2^j`` equal spans with ``2^j >= count / max_rows``; every other slice is one span, 0. Spans
     are time ranges, so (slice, span) order is time order. The over-full slices are found by one
     partially aggregated count in the same query; their table holds at most ``rows / max_rows``
-    entries, which bounds the broadcast.
+    entries, which bounds the broadcast. ``cells`` (default ``parts``) lists the ``(user_id, __s)``
+    of every row and probe, when it can be had from fewer reads of the input than ``parts``.
     """
-    counts = parts.groupBy("user_id", "__s").agg(F.count(F.lit(1)).alias("__c"))
+    counts = (parts if cells is None else cells).groupBy("user_id", "__s").agg(F.count(F.lit(1)).alias("__c"))
     spans = F.pow(F.lit(2.0), F.ceil(F.log2(F.col("__c") / F.lit(float(max_rows)))))
     hot = counts.where(F.col("__c") > F.lit(max_rows)).select(
         "user_id", "__s", F.ceil(F.lit(float(slice_us)) / spans).cast("long").alias("__w")
@@ -207,8 +208,12 @@ def sequence_features(
         *[F.col(c) for c in ["timestamp", "location", "device", *carry]],
     )
     parts = real
+    cells = real.select("user_id", "__s")
     if count_24h:
         probe_t = F.col("__t") - F.lit(DAY_US)
+        # Cells of rows and probes from one read of the rows.
+        probe_s = F.floor(probe_t / F.lit(slice_us)).cast("long")
+        cells = real.select("user_id", F.explode(F.array(F.col("__s"), probe_s)).alias("__s"))
         probes = real.select(
             "__k",
             "user_id",
@@ -218,7 +223,7 @@ def sequence_features(
             *[F.lit(None).cast(real.schema[c].dataType).alias(c) for c in ["__ld", "timestamp", "location", "device", *carry]],
         )
         parts = real.unionByName(probes)
-    parts = split_hot_slices(parts, slice_us, max_slice_rows)
+    parts = split_hot_slices(parts, slice_us, max_slice_rows, cells)
     cell = ["user_id", "__s", "__sub"]
 
     w_slice = Window.partitionBy(*cell).orderBy("__t", "__kind", "__k")
