@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, quality
+from ledgerlens.llm import bpe, language, lines, mixing, quality
 from ledgerlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -41,3 +41,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
     model = language.learn(documents.where(~held_out(4, 2)))
     return language.identify(documents.drop("lang"), model).select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words the mix takes of every document, with its source's size and target."""
+    return mixing.mix(read_table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of three and more lines that stand elsewhere before."""
+    return lines.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"), removed="lines_removed")
