@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, lines, mixing, quality
+from ledgerlens.llm import bpe, language, lines, merkle, mixing, quality, topk, warc
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -51,3 +52,21 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of three and more lines that stand elsewhere before."""
     return lines.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"), removed="lines_removed")
+
+
+def fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edit of it, and how near it is to that and to the next one."""
+    return merkle.compare_with_next(read_table(spark, base_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to a new archive in shared storage, and read back what it holds of each."""
+    path = scratch_path(spark, "warc")
+    warc.write_archive(read_table(spark, base_dir, "pages"), path)
+    return warc.read_pages(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return topk.best_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
