@@ -18,6 +18,7 @@ WEIGHTS = [5, 2, 1]
 MOST_REPEATS = 3
 #: Documents in one stretch of a queue, about. Stretches are summed alone and joined by their totals.
 STRETCH = 1_000
+FEW_SOURCES = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: list[int] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
@@ -60,6 +61,11 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     return _served(cut_lineage(rows), weights, repeats).withColumnRenamed("key", key)
 
 
+def _small(sources: DataFrame) -> DataFrame:
+    """Sent whole to every task while there are few, so that a large source's queue needn't be moved to be joined."""
+    return F.broadcast(sources) if sources.count() <= FEW_SOURCES else sources
+
+
 def _served(rows: DataFrame, weights: list[int], repeats: int) -> DataFrame:
     name = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
@@ -68,7 +74,7 @@ def _served(rows: DataFrame, weights: list[int], repeats: int) -> DataFrame:
     sources = cut_lineage(targets.join(totals.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s"))).select(
         name.alias("name"), "source_size", "weight", "target", stretches.alias("stretches")
     ))
-    queued = rows.withColumn("name", name).join(sources, "name").withColumn("stretch", F.floor((F.col("turn") / F.lit(2.0**64) + 0.5) * F.col("stretches")))
+    queued = rows.withColumn("name", name).join(_small(sources), "name").withColumn("stretch", F.floor((F.col("turn") / F.lit(2.0**64) + 0.5) * F.col("stretches")))
     before = Window.partitionBy("name").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     starts = cut_lineage(queued.groupBy("name", "stretch").agg(F.sum("size").alias("words"))).select(
         "name", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, lines, merkle, mixing, quality, topk, warc
+from ledgerlens.llm import bpe, language, lines, merkle, mixing, near, quality, topk, warc
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, base_dir, "embeddings")
     return topk.best_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, named by its smallest document."""
+    return near.classes(read_table(spark, base_dir, "documents"))
