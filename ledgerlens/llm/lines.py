@@ -43,10 +43,11 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", width
     return covered.groupBy("key", "version").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 
-def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, removed: str | None = None) -> DataFrame:
+def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, removed: str | None = None, length: str | None = None) -> DataFrame:
     """``df`` with the repeated lines taken out of ``text``; other columns, and all rows, stay.
 
-    With ``removed``, a column of that name counts the lines taken. A text that loses every line becomes
+    With ``removed``, a column of that name counts the lines taken. ``length`` names a column that holds the
+    text's length and follows it where lines are taken. A text that loses every line becomes
     empty; a null text stays null.
     """
     runs = repeated_lines(df, key, text, width).select(F.col("key").alias("__key"), F.col("version").alias("__version"), F.col("runs").alias("__runs"))
@@ -57,5 +58,8 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     kept = F.flatten(F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda s: F.slice("__lines", s["a"] + 1, s["b"] - s["a"])))
     shorter = F.when(F.col("__runs").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     count = F.coalesce(F.aggregate("__runs", F.lit(0), lambda n, r: n + r["end"] - r["first"]), F.lit(0))
-    columns = [(shorter if c == text else F.col(f"`{c}`")).alias(c) for c in df.columns if c != removed]
+    changed = {text: shorter}
+    if length:
+        changed[length] = F.when(F.col("__runs").isNull(), F.col(length)).otherwise(F.length(shorter)).cast(dict(df.dtypes)[length])
+    columns = [changed.get(c, F.col(f"`{c}`")).alias(c) for c in df.columns if c != removed]
     return joined.withColumn("__lines", F.when(F.col("__runs").isNotNull(), lines)).select(*columns, *([count.alias(removed)] if removed else []))
