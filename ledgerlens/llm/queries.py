@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, lines, merkle, mixing, near, quality, topk, warc
+from ledgerlens.llm import bpe, language, lines, merkle, mixing, near, quality, substrings, topk, warc
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
@@ -75,3 +75,11 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to, named by its smallest document."""
     return near.classes(read_table(spark, base_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document when strings of 200 bytes that stand more than once are taken out."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return substrings.remove_repeats(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
