@@ -27,7 +27,9 @@ LETTER, NUMBER, OTHER, WHITE = 0, 1, 2, 3
 CONTROL_SPACES = [9, 10, 11, 12, 13, 0x85]
 #: What may follow an apostrophe and stay with it.
 SUFFIXES = ["s", "t", "m", "d", "re", "ve", "ll"]
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
+#: Text that is split at once; the arrays for it take some sixty times as much.
+BLOCK_BYTES = 1 << 20
 LONG_PIECE = 200
 
 # What a code point does to the scan, and the states it moves between.
@@ -232,7 +234,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
         sizes = np.zeros(max(ranks.value.values()) + 1, np.uint32)
         sizes[list(ranks.value.values())] = [len(t) for t in ranks.value]
         for batch in batches:
-            for part, data, offsets in text_blocks(batch, text):
+            for part, data, offsets in text_blocks(batch, text, BLOCK_BYTES):
                 points, at, rows = code_points(data, offsets)
                 starts = at[piece_starts(points, rows)]
                 tokens, counts = merger.tokens(data, starts)
