@@ -61,7 +61,7 @@ _LONG_STOPWORD = r"(?isU)^(.*)\b(" + "|".join(w for w in LOCATION_STOPWORDS if l
 
 # Timestamp layouts, tried in order; each must match the whole text. Day, month, hour, minute and
 # second take one or two digits, the year four, and any white space separates date and time.
-_D = r"(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
+_D = r"(3[01]|[12][0-9]|0[1-9]|[1-9])"
 _M = r"(1[0-2]|0[1-9]|[1-9])"
 _Y = r"([0-9]{4})"
 _HMS = r"(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):(6[01]|[0-5][0-9]|[0-9])"

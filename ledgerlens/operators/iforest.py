@@ -246,46 +246,22 @@ def grow_tree(x: np.ndarray, tree_id: int, seed: int, psi: int) -> list[tuple]:
     return out
 
 
-def training_pool(data: DataFrame, key: str, seed: int, pool_n: int, n: int) -> DataFrame:
-    """The ``pool_n`` rows of lowest key hash (ties by key), materialised.
+def tree_samples(data: DataFrame, key: str, seed: int, n_trees: int, psi: int, n: int) -> DataFrame:
+    """Rows of every tree: of all ``n`` rows, the ``psi`` with the lowest hash of seed, tree and key.
 
-    Only rows whose hash falls under a cutoff worth about four pools are ranked, so the final top-k
-    merge receives a few pools of rows however many tasks read the data. A full pool proves that no
-    row above the cutoff could have entered it; a short one (improbable) retries with a wider cutoff.
+    Only hashes under a cutoff that about four times ``psi`` rows pass are ranked. A tree that gets its
+    ``psi`` rows from these would get the same from all; otherwise the cutoff is widened. The chosen
+    keys number trees times ``psi`` whatever the size of the data, so they are sent to every task.
     """
-    hashed = data.withColumn("__u", unit_hash_col(F.concat_ws(":", F.lit(str(seed)), F.col(key))))
-    want = min(pool_n, n)
-    cutoff = min(1.0, 4.0 * pool_n / max(n, 1))
+    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)).cast("array<long>")).alias("tree_id")
+    hashed = data.select(key, trees).withColumn("__v", F.xxhash64(F.lit(seed), "tree_id", key))
+    share = min(1.0, (4.0 * psi + 50) / n)
     while True:
-        cand = hashed.where(F.col("__u") < F.lit(cutoff)) if cutoff < 1.0 else hashed
-        pool = cut_lineage(cand.orderBy("__u", key).limit(pool_n))
-        if cutoff >= 1.0 or pool.count() >= want:
-            return pool
-        cutoff = min(1.0, cutoff * 4.0)
-
-
-# Largest pool (rows times columns) joined by broadcast; the pool is bounded by its limit.
-MAX_BROADCAST_POOL_CELLS = 20_000_000
-
-
-def tree_samples(pool: DataFrame, key: str, seed: int, n_trees: int, psi: int, pool_n: int) -> DataFrame:
-    """Rows of every tree: per tree, the ``psi`` pool rows of lowest (seed, tree, key) hash.
-
-    Ranking runs on keys alone (pool size times trees narrow rows); the chosen keys then take their
-    features from the pool, which holds at most ``pool_n`` rows, by a broadcast join when that bound
-    times its width is small enough.
-    """
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)).cast("array<long>"))
-    # The pool leaves its top-k in one partition; spread its keys so the hashing runs on every core.
-    cores = pool.sparkSession.sparkContext.defaultParallelism
-    per_tree = pool.select(key).repartition(cores).select(key, trees.alias("tree_id")).withColumn(
-        "__v", unit_hash_col(F.concat_ws(":", F.lit(str(seed)), F.col("tree_id"), F.col(key)))
-    )
-    chosen = lowest(per_tree, ["__v", key], psi, ["tree_id"]).select(key, "tree_id")
-    side = pool.drop("__u")
-    if pool_n * len(side.columns) <= MAX_BROADCAST_POOL_CELLS:
-        side = F.broadcast(side)
-    return chosen.join(side, key, "inner")
+        under = hashed if share >= 1.0 else hashed.where(F.col("__v") < F.lit(int(-(2**63) + share * 2**64)))
+        chosen = cut_lineage(lowest(under, ["__v", key], psi, ["tree_id"]).select(key, "tree_id"))
+        if share >= 1.0 or chosen.count() == n_trees * psi:
+            return data.join(F.broadcast(chosen), key, "inner")
+        share = min(1.0, share * 4.0)
 
 
 def fit(
@@ -298,7 +274,6 @@ def fit(
     max_samples: int = 128,
     seed: int = 42,
     model_id: int = 1,
-    pool_size: int = 16_384,
 ) -> DataFrame:
     """Grow an isolation forest on ``rows`` (``key`` and feature columns, nulls as 0); node table out."""
     ship_package(spark)
@@ -306,10 +281,8 @@ def fit(
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n)
-    pool_n = max(pool_size, psi)
     data = rows.select(F.col(key), *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    pool = training_pool(data, key, seed, pool_n, n)
-    sample = tree_samples(pool, key, seed, n_trees, psi, pool_n)
+    sample = tree_samples(data, key, seed, n_trees, psi, n)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])

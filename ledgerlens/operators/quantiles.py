@@ -1,10 +1,9 @@
-"""Exact quantiles without gathering all values in one place.
+"""Exact quantiles without gathering values in one place.
 
-``percentile`` keeps every distinct value of the column in one aggregation buffer, which does not
-scale. Here the exact value at a rank is found by bracketing: an approximate percentile (rank error at
-most n / accuracy) gives a narrow value range that must hold the wanted rank, one aggregate counts the
-rows below it, and only the rows inside the range are sorted and read. If a range still holds too many
-rows it is narrowed with equal-width histograms, one small aggregate per step.
+``percentile`` keeps every distinct value of a column in one aggregation buffer, which does not scale.
+Here each wanted rank has a bracket of values that holds it. One aggregate per step counts the values in
+equal parts of all brackets and takes each part's own smallest and largest value; the part with the rank
+is the next bracket. A bracket is solved once its ends are equal, so no value is ever read by itself.
 """
 
 from __future__ import annotations
@@ -14,158 +13,56 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-MAX_READ = 100_000
-BUCKETS = 1024
-
-
-def _kth(df: DataFrame, col: str, k: int, lo: float, hi: float, below: int) -> float:
-    """Value of 0-based rank ``k`` given that exactly ``below`` values are < lo and rank k is in [lo, hi]."""
-    c = F.col(col)
-    while True:
-        inside = df.where((c >= lo) & (c <= hi))
-        n_in = inside.count()
-        if n_in <= MAX_READ or lo == hi:
-            if lo == hi:
-                return lo
-            vals = [r[0] for r in inside.select(c).orderBy(c).collect()]
-            return vals[k - below]
-        width = (hi - lo) / BUCKETS
-        b = F.least(F.floor((c - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(BUCKETS - 1))
-        counts = sorted((r["b"], r["n"]) for r in inside.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect())
-        acc = below
-        for bucket, n in counts:
-            if acc + n > k:
-                new_lo = lo + bucket * width
-                new_hi = hi if bucket == BUCKETS - 1 else lo + (bucket + 1) * width
-                # Values exactly at new_hi belong to the next bucket, except in the last one.
-                if bucket != BUCKETS - 1:
-                    new_hi = math.nextafter(new_hi, -math.inf)
-                lo, hi, below = new_lo, max(new_lo, new_hi), acc
-                break
-            acc += n
+PARTS = 1024
 
 
 def exact_percentiles(df: DataFrame, col: str, qs: list[float]) -> list[float | None]:
     """Quantiles at ``qs`` of the non-null values of ``col``: the value at position q*(n-1) of the
     ascending values (counted from 0), interpolating linearly between neighbours."""
-    c = F.col(col)
-    vals = df.where(c.isNotNull()).select(c.cast("double").alias("v"))
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()[0]
-    n = stats["n"]
-    if n == 0:
-        return [None for _ in qs]
-    ranks = sorted({r for q in qs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-    delta = 2.0 / ACCURACY
-    probe = [(max(0.0, r / max(n - 1, 1) - delta), min(1.0, r / max(n - 1, 1) + delta)) for r in ranks]
-    flat = [p for pair in probe for p in pair]
-    approx = vals.agg(F.percentile_approx("v", flat, ACCURACY).alias("p")).collect()[0]["p"]
-    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(ranks))]
-    v = F.col("v")
-    counts = vals.agg(
-        *[F.count_if(v < F.lit(lo)).alias(f"b{i}") for i, (lo, _hi) in enumerate(brackets)],
-        *[F.count_if(v <= F.lit(hi)).alias(f"a{i}") for i, (_lo, hi) in enumerate(brackets)],
-    ).collect()[0]
-    found = {}
-    for i, r in enumerate(ranks):
-        lo, hi = brackets[i]
-        below, upto = counts[f"b{i}"], counts[f"a{i}"]
-        if not (below <= r < upto):
-            lo, hi, below = stats["lo"], stats["hi"], 0
-        found[r] = lo if lo == hi else _kth(vals, "v", r, lo, hi, below)
-    out = []
-    for q in qs:
-        pos = q * (n - 1)
-        f, cl = math.floor(pos), math.ceil(pos)
-        a, b = found[f], found[cl]
-        out.append(a + (pos - f) * (b - a) if cl != f else a)
-    return out
+    return exact_percentiles_many(df.select(col), [col], qs)[col]
 
 
 def exact_percentiles_many(df: DataFrame, cols: list[str], qs: list[float]) -> dict[str, list[float | None]]:
-    """``exact_percentiles`` for several columns at once, in a fixed number of jobs.
-
-    One aggregate gives counts and ranges, one the approximate brackets, one the rows below each
-    bracket; the rows inside all brackets are then read in a single job. A bracket that turns out
-    too wide falls back to narrowing for that column alone.
-    """
+    """``exact_percentiles`` for several columns at once; all columns and ranks share each pass."""
     if not cols:
         return {}
-    stats = df.agg(
-        *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
-        *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)],
-    ).collect()[0]
-    plan = []  # (col index, rank, probe low q, probe high q)
-    for i, _c in enumerate(cols):
-        n = stats[f"n{i}"]
-        if n == 0:
-            continue
-        for q in qs:
-            for r in {math.floor(q * (n - 1)), math.ceil(q * (n - 1))}:
-                base = r / max(n - 1, 1)
-                d = 2.0 / ACCURACY
-                plan.append((i, r, max(0.0, base - d), min(1.0, base + d)))
-    plan = sorted(set(plan))
-    if plan:
-        # One approximate-percentile buffer per column, probed at every bracket edge of that column.
-        probes: dict[int, list[float]] = {}
-        for i, _r, ql, qh in plan:
-            probes.setdefault(i, []).extend([ql, qh])
-        approx = df.agg(
-            *[F.percentile_approx(F.col(cols[i]).cast("double"), ps, ACCURACY).alias(f"p{i}") for i, ps in probes.items()]
-        ).collect()[0]
-        seen: dict[int, int] = {}
-        brackets = []
-        for i, _r, _ql, _qh in plan:
-            j = seen.get(i, 0)
-            brackets.append((approx[f"p{i}"][j], approx[f"p{i}"][j + 1]))
-            seen[i] = j + 2
-        counts = df.agg(
-            *[F.count_if(F.col(cols[i]).cast("double") < F.lit(brackets[k][0])).alias(f"b{k}")
-              for k, (i, _r, _a, _b) in enumerate(plan)],
-            *[F.count_if(F.col(cols[i]).cast("double") <= F.lit(brackets[k][1])).alias(f"a{k}")
-              for k, (i, _r, _a, _b) in enumerate(plan)],
-        ).collect()[0]
-    found: dict[tuple[int, int], float] = {}
-    reads = []
-    for k, (i, r, _ql, _qh) in enumerate(plan):
-        lo, hi = brackets[k]
-        below, upto = counts[f"b{k}"], counts[f"a{k}"]
-        if below <= r < upto and lo == hi:
-            found[(i, r)] = lo
-        elif below <= r < upto and upto - below <= MAX_READ:
-            reads.append((k, i, r, lo, hi, below))
-        else:
-            vals = df.where(F.col(cols[i]).isNotNull()).select(F.col(cols[i]).cast("double").alias("v"))
-            if below <= r < upto:
-                found[(i, r)] = _kth(vals, "v", r, lo, hi, below)
-            else:
-                found[(i, r)] = _kth(vals, "v", r, stats[f"lo{i}"], stats[f"hi{i}"], 0)
-    if reads:
-        # One scan: every value is emitted once for each bracket that holds it.
-        hits = []
-        for k, i, _r, lo, hi, _below in reads:
-            c = F.col(cols[i]).cast("double")
-            hits.append(F.when((c >= F.lit(lo)) & (c <= F.lit(hi)), F.struct(F.lit(k).alias("k"), c.alias("v"))))
-        parts = df.select(F.explode(F.array(*hits)).alias("e")).where(F.col("e").isNotNull()).select("e.k", "e.v")
-        got: dict[int, list[float]] = {}
-        for row in parts.collect():
-            got.setdefault(row["k"], []).append(row["v"])
-        for k, i, r, _lo, _hi, below in reads:
-            vals = sorted(got.get(k, []))
-            found[(i, r)] = vals[r - below]
-    out = {}
-    for i, c in enumerate(cols):
-        n = stats[f"n{i}"]
-        res = []
-        for q in qs:
-            if n == 0:
-                res.append(None)
-                continue
-            pos = q * (n - 1)
-            f, cl = math.floor(pos), math.ceil(pos)
-            a, b = found[(i, f)], found[(i, cl)]
-            res.append(a + (pos - f) * (b - a) if cl != f else a)
-        out[c] = res
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    ends = [f(f"v{i}").alias(f"{n}{i}") for i in range(len(cols)) for n, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]
+    stats = values.agg(*ends).first()
+    # (column, rank) -> smallest and largest value of its bracket, and how many values are smaller.
+    brackets = {
+        (i, r): (stats[f"lo{i}"], stats[f"hi{i}"], 0)
+        for i in range(len(cols))
+        if stats[f"n{i}"]
+        for q in qs
+        for r in (math.floor(q * (stats[f"n{i}"] - 1)), math.ceil(q * (stats[f"n{i}"] - 1)))
+    }
+    while spans := sorted({(i, lo, hi) for (i, _), (lo, hi, _) in brackets.items() if lo < hi}):
+        counted = _count_parts(values, spans)
+        for (i, rank), (lo, hi, below) in brackets.items():
+            for n, low, high in counted.get((i, lo, hi), []):
+                if rank < below + n:
+                    brackets[i, rank] = (low, high, below)
+                    break
+                below += n
+    return {c: [_at(brackets, i, q * (stats[f"n{i}"] - 1)) if stats[f"n{i}"] else None for q in qs] for i, c in enumerate(cols)}
+
+
+def _count_parts(values: DataFrame, spans: list[tuple[int, float, float]]) -> dict[tuple, list[tuple[int, float, float]]]:
+    """Per span the count, smallest and largest value of each part that holds any, in ascending order."""
+    hits = []
+    for k, (i, lo, hi) in enumerate(spans):
+        v = F.col(f"v{i}")
+        part = F.least(F.floor((v / 2 - lo / 2) / (hi / 2 - lo / 2) * PARTS), F.lit(PARTS - 1)).cast("int")
+        hits.append(F.when((v >= lo) & (v <= hi), F.struct(F.lit(k).alias("k"), part.alias("part"), v.alias("v"))))
+    found = values.select(F.explode(F.array_compact(F.array(*hits))).alias("e")).groupBy("e.k", "e.part")
+    rows = found.agg(F.count(F.lit(1)).alias("n"), F.min("e.v").alias("lo"), F.max("e.v").alias("hi")).collect()
+    out: dict[tuple, list] = {}
+    for r in sorted(rows, key=lambda r: (r["k"], r["part"])):
+        out.setdefault(spans[r["k"]], []).append((r["n"], r["lo"], r["hi"]))
     return out
+
+
+def _at(brackets: dict, i: int, position: float) -> float:
+    low, high = brackets[i, math.floor(position)][0], brackets[i, math.ceil(position)][0]
+    return low + (position - math.floor(position)) * (high - low) if high != low else low

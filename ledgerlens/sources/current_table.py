@@ -1,8 +1,8 @@
 """A current-state table keyed by transaction id, merged from deliveries.
 
 The table is stored as immutable bucket files: ``<root>/b=<bucket>/v=<version>/``. A small manifest
-(``<root>/_manifest.json``) names the live version of every bucket and is replaced atomically after the
-new bucket versions are written. A merge reads and rewrites only the buckets its batch touches, so the
+(``<root>/_manifests/<number>.json``) names the live version of every bucket. Each merge adds the next one
+after its buckets are written, and readers take the newest, so a stop at any point leaves a whole table. A merge reads and rewrites only the buckets its batch touches, so the
 cost of a merge follows the batch, not the table. Because the merge keeps, per key, the delivery with
 the greatest ``received_at``, merging is idempotent, commutative and associative: replays after a
 restart and any batch boundaries give the same table.
@@ -43,15 +43,9 @@ class CurrentStateTable:
         self.order_col = order_col
         self.buckets = buckets
 
-    @property
-    def _manifest_path(self) -> str:
-        return f"{self.root}/_manifest.json"
-
     def manifest(self) -> dict:
-        text = fs.read_text(self.spark, self._manifest_path)
-        if not text:
-            return {"buckets": {}, "schema": None}
-        return json.loads(text)
+        newest = max(fs.list_files(self.spark, f"{self.root}/_manifests", ".json"), default=None)
+        return json.loads(fs.read_text(self.spark, newest)) if newest else {"number": 0, "buckets": {}}
 
     def _bucket(self, df: DataFrame):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
@@ -102,4 +96,5 @@ class CurrentStateTable:
             fsys.mkdirs(dst_parent)
             fsys.rename(src, hpath(f"{self.root}/b={b}/v={version}"))
             new_live[str(b)] = version
-        fs.write_text(self.spark, self._manifest_path, json.dumps({"buckets": new_live}))
+        number = m["number"] + 1
+        fs.write_text(self.spark, f"{self.root}/_manifests/{number:012d}.json", json.dumps({"number": number, "buckets": new_live}), replace=False)

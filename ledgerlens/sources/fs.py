@@ -17,8 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a uniquely named file is written, then renamed over."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small text file, which gets its name once it is complete.
+
+    Replacing an older file leaves a moment without any; where readers may come meanwhile, write under a new
+    name and without ``replace``, so that an existing name is an error.
+    """
     import uuid
 
     fs, p = _path(spark, path)
@@ -29,9 +33,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
+    if replace and fs.exists(p):
         fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

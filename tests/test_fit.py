@@ -26,32 +26,20 @@ def rows(spark):
     return spark.createDataFrame(pdf).withColumn("b", F.when(F.isnan("b"), None).otherwise(F.col("b")))
 
 
-def brute_lowest(keys, k, label):
-    u = sorted((IF.unit_hash(label(x)), x) for x in keys)
-    return [x for _, x in u[:k]]
-
-
-@pytest.mark.parametrize("pool_n", [200, 5000])
-def test_pool_is_lowest_hash(spark, rows, pool_n):
-    keys = [r["row_id"] for r in rows.select("row_id").collect()]
-    got = IF.training_pool(rows, "row_id", SEED, pool_n, len(keys)).orderBy("__u", "row_id")
-    expect = brute_lowest(keys, pool_n, lambda x: f"{SEED}:{x}")
-    assert [r["row_id"] for r in got.select("row_id").collect()] == expect
-
-
-def test_tree_samples_are_lowest_hash_per_tree(spark, rows):
-    pool = IF.training_pool(rows, "row_id", SEED, 300, rows.count())
-    pool_keys = [r["row_id"] for r in pool.select("row_id").collect()]
-    got = IF.tree_samples(pool, "row_id", SEED, 5, 32, 300).toPandas()
+def test_trees_take_the_lowest_hashes_of_all_rows(spark, rows):
+    n = rows.count()
+    got = IF.tree_samples(rows, "row_id", SEED, 40, 128, n).toPandas()
     assert set(got.columns) == {"row_id", "tree_id", *FEATURES}
-    for t in range(5):
-        expect = sorted(brute_lowest(pool_keys, 32, lambda x: f"{SEED}:{t}:{x}"))
-        assert sorted(got.loc[got["tree_id"] == t, "row_id"].tolist()) == expect
+    every = rows.select("row_id", F.explode(F.sequence(F.lit(0), F.lit(39)).cast("array<long>")).alias("tree_id"))
+    every = every.withColumn("h", F.xxhash64(F.lit(SEED), "tree_id", "row_id")).toPandas().sort_values(["tree_id", "h", "row_id"])
+    expect = every.groupby("tree_id").head(128)
+    assert set(zip(got["tree_id"], got["row_id"])) == set(zip(expect["tree_id"], expect["row_id"]))
+    assert got["row_id"].nunique() > n / 2
 
 
 def test_forest_does_not_depend_on_layout(spark, rows):
     def fit(df):
-        nodes = IF.fit(spark, df, "row_id", FEATURES, n_trees=12, max_samples=64, seed=SEED, pool_size=500)
+        nodes = IF.fit(spark, df, "row_id", FEATURES, n_trees=12, max_samples=64, seed=SEED)
         return nodes.toPandas().sort_values(["tree_id", "node_id"]).reset_index(drop=True)
 
     one = fit(rows.coalesce(1))
@@ -61,7 +49,7 @@ def test_forest_does_not_depend_on_layout(spark, rows):
 
 def test_tree_laws(spark, rows):
     psi = 64
-    nodes = IF.fit(spark, rows, "row_id", FEATURES, n_trees=10, max_samples=psi, seed=SEED, pool_size=500).toPandas()
+    nodes = IF.fit(spark, rows, "row_id", FEATURES, n_trees=10, max_samples=psi, seed=SEED).toPandas()
     assert sorted(nodes["tree_id"].unique()) == list(range(10))
     limit = math.ceil(math.log2(psi))
     for _, tree in nodes.groupby("tree_id"):
