@@ -2,14 +2,13 @@
 
 A user's history is an irregular time series ordered by ``(timestamp, key)``. The sequence features
 (gap since the previous row, 24-hour count, place and device changes, position in the history) are
-computed without ever placing one user's whole history in one task: rows are partitioned by
-``(user_id, time slice)``, and a per-slice summary table (rows per slice and the last row of each
-slice) carries the state across slice boundaries. A very active account therefore spreads over as many
-tasks as it has slices, while the summary table stays small per user (one row per non-empty slice).
-A slice that still holds more than a row budget (a burst, or an account busier than the slice width
+computed with one window per user. Where a user has more rows than one task should hold, the history is
+partitioned by ``(user_id, time slice)`` instead, and a per-slice summary table (rows per slice and the
+last row of each slice) carries the state across slice boundaries, so a very active account spreads over
+as many tasks as it has slices. A slice that still holds more than a row budget (a burst, or an account busier than the slice width
 allows) is cut into equal time spans, so no task holds much more than the budget.
 
-The 24-hour count of a row at time ``t`` is ``prefix(row) - prefix(t - 24h)``: the number of the
+In a sliced history, the 24-hour count of a row at time ``t`` is ``prefix(row) - prefix(t - 24h)``: the number of the
 user's rows up to and including the row, minus those at or before ``t - 24h``. The second term is
 found by a probe row placed at ``t - 24h`` that travels through the same slice machinery.
 """
@@ -181,6 +180,11 @@ def split_hot_slices(parts: DataFrame, slice_us: int, max_rows: int, cells: Data
 
 
 
+def busy_users(df: DataFrame, max_rows: int) -> DataFrame:
+    """Users with more than ``max_rows`` rows; there are at most ``rows / max_rows`` of them."""
+    return df.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(max_rows)).select("user_id")
+
+
 def sequence_features(
     df: DataFrame,
     key: str,
@@ -192,10 +196,43 @@ def sequence_features(
 ) -> DataFrame:
     """Per row: ``seq``, ``time_since_last_txn``, ``is_new_location``, ``geo_device_mismatch`` and,
     when asked, ``txn_count_24hr``. Input needs ``key``, ``user_id``, ``timestamp``, ``location`` and
-    ``device`` with non-null user and time. ``carry`` names extra columns passed through. Slices with
-    more than ``max_slice_rows`` rows and probes are cut into finer time spans.
+    ``device`` with non-null user and time. ``carry`` names extra columns passed through. The history of
+    a user with more than ``max_slice_rows`` rows is cut into slices, which are cut further where they
+    hold more than that; every other history is one window.
     """
     carry = [c for c in (carry or []) if c not in (key, "user_id", "timestamp", "location", "device")]
+    busy = cut_lineage(busy_users(df, max_slice_rows))
+    if busy.isEmpty():
+        return _whole_histories(df, key, count_24h, carry)
+    side = F.broadcast(busy) if max_slice_rows >= MIN_BROADCAST_BUDGET else busy
+    sliced = _sliced_histories(df.join(side, "user_id", "left_semi"), key, slice_seconds, max_slice_rows, count_24h, carry)
+    return _whole_histories(df.join(side, "user_id", "left_anti"), key, count_24h, carry).unionByName(sliced)
+
+
+def _whole_histories(df: DataFrame, key: str, count_24h: bool, carry: list[str]) -> DataFrame:
+    """``sequence_features`` of users whose rows fit in one task."""
+    rows = df.select(key, "user_id", "timestamp", "location", "device", *carry, epoch_micros("timestamp").alias("__t"))
+    order = Window.partitionBy("user_id").orderBy("__t", key)
+    before = F.lag(F.struct("__t", "location", "device")).over(order)
+    rows = rows.select("*", F.row_number().over(order).cast("long").alias("seq"), before.alias("__before"))
+    first = F.col("__before").isNull()
+    moved = ~F.col("location").eqNullSafe(F.col("__before.location"))
+    changed = ~F.col("device").eqNullSafe(F.col("__before.device"))
+    found = [
+        F.when(first, F.lit(0.0)).otherwise((F.col("__t") - F.col("__before.__t")).cast("double") / 1e6).alias("time_since_last_txn"),
+        F.when(first | moved, 1).otherwise(0).cast("int").alias("is_new_location"),
+        F.when(first | (moved & changed), 1).otherwise(0).cast("int").alias("geo_device_mismatch"),
+    ]
+    if count_24h:
+        a_day_ago = Window.partitionBy("user_id").orderBy("__t").rangeBetween(Window.unboundedPreceding, -DAY_US)
+        found.append((F.col("seq") - F.count(F.lit(1)).over(a_day_ago)).cast("long").alias("txn_count_24hr"))
+    return rows.select(key, "user_id", "timestamp", "location", "device", *carry, "seq", *found)
+
+
+def _sliced_histories(
+    df: DataFrame, key: str, slice_seconds: int, max_slice_rows: int, count_24h: bool, carry: list[str]
+) -> DataFrame:
+    """``sequence_features`` of users with more rows than one task should hold."""
     slice_us = int(slice_seconds) * 1_000_000
     ts = epoch_micros("timestamp")
     real = df.select(
@@ -304,13 +341,13 @@ def engineer_features(
     Per-user values cover the user's whole history, earlier and later rows alike; nothing is imputed.
     """
     base = df.select(key, *SOURCE)
-    # The sequence result feeds both the rows and a per-user aggregate: materialise it once.
+    # The sequence result feeds both the rows and the per-user aggregates: materialise it once.
     seq = cut_lineage(
         sequence_features(
             base, key, slice_seconds=slice_seconds, max_slice_rows=max_slice_rows, carry=["txn_type", "txn_amount"]
         )
     )
-    profile = user_profile(base).join(location_change_freq(seq), "user_id", "inner")
+    profile = user_profile(seq).join(location_change_freq(seq), "user_id", "inner")
     out = seq.join(profile, "user_id", "inner")
     out = calendar_flags(cyclic_hour(out))
     amt = F.col("txn_amount")

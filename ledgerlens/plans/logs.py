@@ -85,6 +85,17 @@ def check_headers(spark: SparkSession, base_dir: str) -> None:
         raise ValueError(f"log files without the raw_log header: {bad}")
 
 
+def routed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the files that start with the ``raw_log`` header; other files are named in the log and left out."""
+    lines = log_lines(spark, base_dir)
+    others = LG.files_without_header(lines)
+    names = [r["log_file"] for r in others.limit(20).collect()]
+    if not names:
+        return lines
+    log.warning("files without the raw_log header are left out: %s", names)
+    return lines.join(others, "log_file", "left_anti")
+
+
 def parse_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse every record line of the log files and write the parsed table (Parquet and CSV).
 

@@ -8,6 +8,8 @@ Fitting problems raise; they are never reported as "no anomalies".
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ from ledgerlens.operators import matrix as MX
 from ledgerlens.operators import prep as PR
 from ledgerlens.operators import treeshap as TS
 from ledgerlens.operators import txns as T
+from ledgerlens.operators.quantiles import exact_percentiles
 from ledgerlens.plans import logs as PL
 from ledgerlens.plans import stored_forest as SF
 from ledgerlens.plans.common import current_txns, log, out
 from ledgerlens.session import cut_lineage
-from ledgerlens.sources.model_store import save_model
+from ledgerlens.sources.model_store import load_model, save_model
 from ledgerlens.sources.tables import SOURCE_FIELDS
 
 REPORT_FIELDS = [*SOURCE_FIELDS, "anomaly_score", "anomaly_label", "explanation"]
@@ -101,10 +104,14 @@ def detect_and_explain_txns(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_report(spark, report, out(spark, base_dir, "detect_txns_report"))
 
 
-def _parsed_usable(spark: SparkSession, base_dir: str) -> DataFrame:
-    PL.check_headers(spark, base_dir)
-    classified = LG.classify_lines(PL.log_lines(spark, base_dir))
-    parsed = cut_lineage(LG.parsed_records(classified))
+def _parsed_usable(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Records of the log files with a user and a time; other lines go to the table ``quarantine`` if it is named."""
+    classified = LG.classify_lines(PL.routed_lines(spark, base_dir))
+    if quarantine:
+        classified = cut_lineage(classified)
+        LG.quarantined_lines(classified).write.mode("overwrite").parquet(out(spark, base_dir, quarantine))
+    parsed = LG.parsed_records(classified)
+    parsed = parsed if quarantine else cut_lineage(parsed)
     set_aside = parsed.where(F.col("user_id").isNull() | F.col("timestamp").isNull())
     set_aside.write.mode("overwrite").parquet(out(spark, base_dir, "logs_set_aside"))
     log.info("parsed log records without user or time: %d", spark.read.parquet(out(spark, base_dir, "logs_set_aside")).count())
@@ -123,9 +130,7 @@ def detect_and_explain_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explain_logs_with_saved_forest(spark: SparkSession, base_dir: str, contamination: float = 0.01) -> DataFrame:
     """Log records scored and explained with stored model 1 (its unscaled behaviour features)."""
-    usable = _parsed_usable(spark, base_dir)
-    classified = LG.classify_lines(PL.log_lines(spark, base_dir))
-    LG.quarantined_lines(classified).write.mode("overwrite").parquet(out(spark, base_dir, "saved_forest_quarantine"))
+    usable = _parsed_usable(spark, base_dir, "saved_forest_quarantine")
     fa = SF.stored_forests(spark, base_dir, [1])[0]
     feats = cut_lineage(FE.engineer_features(usable, "row_id"))
     scored = cut_lineage(IF.score(spark, feats, "row_id", fa.features, [fa]))
@@ -233,3 +238,50 @@ def fresh_top50(spark: SparkSession, txns: DataFrame, key: str = "row_id", k: in
         F.col("rank").cast("int").alias("rank"), key, "user_id", "timestamp", "txn_amount", "anomaly_score", "anomaly_label"
     )
 
+
+FIRST_NEW = datetime.datetime(2025, 5, 1)
+
+
+def load_detector(spark: SparkSession, path: str) -> tuple[IF.ForestArrays, dict]:
+    """A stored forest over the columns of its matrix, and what was stored with it."""
+    nodes, meta = load_model(spark, path)
+    forest = IF.forest_arrays(IF.load_node_table(nodes), meta["features"], 1)
+    forest.features = PR.internal_names(len(meta["features"]))
+    return forest, meta
+
+
+def _stored_scores(spark: SparkSession, features: DataFrame, key: str, path: str) -> tuple[DataFrame, dict]:
+    """Raw scores of a feature table under the model stored at ``path``, prepared as at its fitting."""
+    forest, meta = load_detector(spark, path)
+    matrix = MX.apply_state(features, key, meta["prep_state"])
+    return IF.score(spark, matrix.df, key, matrix.cols, [forest]), meta
+
+
+def score_new_transactions(
+    spark: SparkSession, base_dir: str, first_new: datetime.datetime = FIRST_NEW, contamination: float = 0.01
+) -> DataFrame:
+    """Fit on transactions before ``first_new``, store the model, and score the later ones with the reloaded model.
+
+    The threshold is the past scores' ``contamination`` quantile. It fails if there are no past rows, or if the
+    reloaded model gives any of them another score.
+    """
+    usable = cut_lineage(T.usable(current_txns(spark, base_dir)))
+    past = usable.where(F.col("timestamp") < F.lit(first_new).cast("timestamp_ntz"))
+    if past.isEmpty():
+        raise ValueError(f"no transactions before {first_new} to fit the detector on")
+    features = cut_lineage(FE.engineer_features(past, "txn_id"))
+    matrix = MX.default_matrix(features, "txn_id")
+    detector = Detector(spark, matrix, contamination=contamination)
+    (threshold,) = exact_percentiles(detector.labelled, "raw_score", [contamination])
+    detector.settings["threshold"] = threshold
+    path = out(spark, base_dir, "past_txns_model")
+    detector.save(path)
+    again, _ = _stored_scores(spark, features, "txn_id", path)
+    same = again.select("txn_id", F.col("raw_score").alias("again")).join(detector.labelled, "txn_id", "full")
+    if not same.where(~F.col("again").eqNullSafe(F.col("raw_score"))).isEmpty():
+        raise AssertionError("the reloaded model scores past transactions differently")
+    late = FE.engineer_features(usable, "txn_id").where(F.col("timestamp") >= F.lit(first_new).cast("timestamp_ntz"))
+    scored, meta = _stored_scores(spark, late, "txn_id", path)
+    score = F.col("raw_score") - F.lit(meta["settings"]["threshold"])
+    scored = scored.select("txn_id", score.alias("anomaly_score"), F.when(score < 0, -1).otherwise(1).alias("anomaly_label"))
+    return _write_report(spark, scored, out(spark, base_dir, "new_txns_scored"))

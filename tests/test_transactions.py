@@ -56,8 +56,9 @@ def test_slices_do_not_change_features(spark, sf001):
     from ledgerlens.plans.common import usable_txns
 
     u = usable_txns(spark, sf001)
-    a = FE.engineer_features(u, "txn_id", slice_seconds=60).toPandas()
-    b = FE.engineer_features(u, "txn_id", slice_seconds=7 * 86400).toPandas()
+    # Only users with more than 50 rows are sliced; without a budget all histories are whole.
+    a = FE.engineer_features(u, "txn_id", slice_seconds=60, max_slice_rows=50).toPandas()
+    b = FE.engineer_features(u, "txn_id").toPandas()
     assert_frames_match(a, b, ["txn_id"])
 
 
@@ -66,7 +67,7 @@ def test_split_slices_do_not_change_features(spark, sf001):
     from ledgerlens.plans.common import usable_txns
 
     u = usable_txns(spark, sf001)
-    whole = FE.engineer_features(u, "txn_id", slice_seconds=7 * 86400).toPandas()
+    whole = FE.engineer_features(u, "txn_id").toPandas()
     # Every week slice of an account with more than three rows and probes is cut into finer spans.
     split = FE.engineer_features(u, "txn_id", slice_seconds=7 * 86400, max_slice_rows=3).toPandas()
     assert_frames_match(split, whole, ["txn_id"])
