@@ -80,3 +80,11 @@ def test_matrix_matches_brute_force(spark, sf001):
     exp, core = brute_dbscan(x, keys, 3.0, 4)
     assert (cl["is_core"].to_numpy() == core).all()
     assert (cl["cluster"].to_numpy() == exp).all()
+
+
+def test_long_chain_and_dense_area_are_clusters(spark):
+    # Made-up points: 150 in a line, each near its neighbours only, 60 close together, and one far away.
+    points = [(i, 2.0 * i, 0.0) for i in range(150)] + [(200 + i, 0.01 * i, 500.0) for i in range(60)] + [(999, -900.0, -900.0)]
+    df = spark.createDataFrame(points, "row_id long, a double, b double")
+    found = {r["row_id"]: r["cluster"] for r in DN.dbscan(spark, df, "row_id", ["a", "b"], 3.0, 3).collect()}
+    assert found == {i: 0 if i < 150 else 1 if i < 999 else -1 for i, _, _ in points}
