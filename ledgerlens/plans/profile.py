@@ -6,15 +6,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import features as FE
 from ledgerlens.operators.quantiles import exact_percentiles_many
+from ledgerlens.operators.ranks import number_rows
 from ledgerlens.operators.txns import TXN_FIELDS
 from ledgerlens.plans import prep as PREP
 from ledgerlens.plans.common import current_txns, feed, filled_txns, out, usable_txns
+from ledgerlens.session import cut_lineage
 from ledgerlens.sources.csv import read_csv_typed, write_csv
 
 CATEGORICAL = ["user_id", "txn_type", "location", "device"]
@@ -45,8 +47,10 @@ def _stacked(df: DataFrame) -> DataFrame:
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = _stacked(filled_txns(spark, base_dir)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value"))
-    return counts.select("column_name", "value", "n", F.row_number().over(w).cast("long").alias("rank"))
+    placed = cut_lineage(number_rows(counts, ["column_name", F.desc("n"), "value"], "place"))
+    first = placed.groupBy("column_name").agg(F.min("place").alias("first"))
+    rank = (F.col("place") - F.col("first") + 1).alias("rank")
+    return placed.join(F.broadcast(first), "column_name").select("column_name", "value", "n", rank)
 
 
 def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:

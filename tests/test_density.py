@@ -1,9 +1,10 @@
 """Neighbour distances and density clusters against brute force over all pairs."""
 
 import numpy as np
-import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import density as DN
+from ledgerlens.operators.ranks import number_rows
 from ledgerlens.plans import density as P
 
 
@@ -88,3 +89,27 @@ def test_long_chain_and_dense_area_are_clusters(spark):
     df = spark.createDataFrame(points, "row_id long, a double, b double")
     found = {r["row_id"]: r["cluster"] for r in DN.dbscan(spark, df, "row_id", ["a", "b"], 3.0, 3).collect()}
     assert found == {i: 0 if i < 150 else 1 if i < 999 else -1 for i, _, _ in points}
+
+
+def test_clusters_that_span_chunks_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(DN, "CHUNK_ROWS", 16)
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(0, 1, (400, 3)), rng.normal(8, 2, (150, 3)), rng.uniform(-20, 20, (150, 3))])
+    keys = rng.permutation(len(x))
+    df = spark.createDataFrame([(int(k), *map(float, row)) for k, row in zip(keys, x)], "row_id long, a double, b double, c double")
+    found = DN.dbscan(spark, df, "row_id", ["a", "b", "c"], 1.5, 4).toPandas().set_index("row_id").loc[keys]
+    clusters, core = brute_dbscan(x, keys, 1.5, 4)
+    assert clusters.max() > 0 and (clusters == -1).any()
+    assert (found["cluster"].to_numpy() == clusters).all() and (found["is_core"].to_numpy() == core).all()
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    df = spark.range(0, 1000, 1, 7).select("id", (F.col("id") % 10).alias("last"))
+    numbers = {r["id"]: r["at"] for r in number_rows(df, [F.desc("last"), "id"], "at").collect()}
+    assert [numbers[i] for i in (9, 19, 8, 0, 990)] == [0, 1, 100, 900, 999]
+    assert number_rows(df.limit(0), ["id"], "at").collect() == []
+
+
+def test_no_rows_make_no_clusters(spark):
+    df = spark.createDataFrame([], "row_id long, a double, b double")
+    assert DN.dbscan(spark, df, "row_id", ["a", "b"]).collect() == []
