@@ -1,7 +1,7 @@
 """Removing passages of lines that stand elsewhere already.
 
-Every three consecutive lines form a window, and windows overlap. The first place of a window in the whole
-table stays; the lines that its later places cover go.
+Every three consecutive lines form a window, and windows overlap. A text of fewer lines that are not blank is also
+one window as a whole. The first place of a window in the whole table stays; the lines that its later places cover go.
 """
 
 from __future__ import annotations
@@ -21,25 +21,29 @@ def _lines(text: str) -> F.Column:
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
     """Runs of lines to remove: ``key``, ``version`` (a hash of the text), and an array ``runs`` of first line and end.
 
-    Places are ordered by key, then version, then line. Windows of blank lines only are left alone, and a text
-    of fewer lines than ``width`` has no window. Repeated rows (same key and text) count as one document.
+    Places are ordered by key, then version, then line. Windows of blank lines only are left alone. A text with
+    fewer filled lines than ``width`` is held against other such texts by those lines. Repeated rows (same key and
+    text) count as one document.
     """
-    at = F.sequence(F.lit(0), F.size("lines") - width)
+    at = F.when(F.size("lines") >= width, F.sequence(F.lit(0), F.size("lines") - width)).otherwise(F.array().cast("array<int>"))
     here = lambda i: [F.get("lines", i + k) for k in range(width)]
-    window = lambda i: F.struct(i.alias("line"), F.xxhash64(*here(i)).alias("a"), F.xxhash64(F.lit(1), *here(i)).alias("b"), (F.length(F.trim(F.concat(*here(i)))) > 0).alias("filled"))
+    window = lambda i: F.struct(i.alias("line"), (i + width).alias("end"), F.xxhash64(*here(i)).alias("a"), F.xxhash64(F.lit(1), *here(i)).alias("b"), (F.length(F.trim(F.concat(*here(i)))) > 0).alias("filled"))
+    filled = F.filter("lines", lambda x: F.length(F.trim(x)) > 0)
+    whole = F.struct(F.lit(0).alias("line"), F.size("lines").alias("end"), F.xxhash64("filled").alias("a"), F.xxhash64(F.lit(1), "filled").alias("b"), F.size("filled").between(1, width - 1).alias("filled"))
     windows = (
         df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), _lines(text).alias("lines"))
-        .where(F.size("lines") >= width)
-        .select("key", "version", F.explode(F.transform(at, window)).alias("w"))
+        .withColumn("filled", filled)
+        .select("key", "version", F.explode(F.concat(F.transform(at, window), F.array(whole))).alias("w"))
         .where("w.filled")
-        .select("w.a", "w.b", F.struct("key", "version", "w.line").alias("place"))
+        .select("w.a", "w.b", F.struct("key", "version", "w.line", "w.end").alias("place"))
     )
     firsts = cut_lineage(windows.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("a", "b", "first"))
     later = windows.join(firsts, ["a", "b"]).where("place > first").select("place.*").distinct()
-    order = Window.partitionBy("key", "version").orderBy("line")
-    apart = F.coalesce(F.col("line") - F.lag("line").over(order) > width, F.lit(True))
-    run = F.sum(apart.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    covered = later.withColumn("run", run).groupBy("key", "version", "run").agg(F.min("line").alias("first"), (F.max("line") + width).alias("end"))
+    order = Window.partitionBy("key", "version").orderBy("line", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.coalesce(F.col("line") > reached, F.lit(True)).cast("int"))
+    run = F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    covered = apart.withColumn("run", run).groupBy("key", "version", "run").agg(F.min("line").alias("first"), F.max("end").alias("end"))
     return covered.groupBy("key", "version").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 
