@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, lines, merkle, mixing, near, quality, substrings, topk, warc
+from ledgerlens.llm import bpe, language, lines, merkle, mixing, near, quality, rules, substrings, topk, warc
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
@@ -83,3 +83,11 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return substrings.remove_repeats(read_table(spark, base_dir, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every document, and whether the fixed rules and those learned outside the held-out fold keep it."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    learned = rules.fit(documents, read_table(spark, base_dir, "labels").where(~held_out(5, 0)))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rules.measure(documents).select("doc_id", *counts, rules.base_failed().alias("base_failed"), rules.kept(learned).alias("kept"))
