@@ -25,7 +25,7 @@ from ledgerlens.session import cut_lineage
 
 DAY_US = 86_400 * 1_000_000
 DEFAULT_SLICE_SECONDS = 3600
-_EPOCH = _dt.datetime(1970, 1, 1)
+EPOCH = _dt.datetime(1970, 1, 1)
 
 # Order of the derived features in the feature table.
 FEATURE_COLUMNS = [
@@ -74,7 +74,7 @@ SOURCE = ["timestamp", "user_id", "txn_type", "txn_amount", "location", "device"
 def epoch_micros(c: str | F.Column) -> F.Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col)
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col)
 
 
 # ---------------------------------------------------------------- projections
@@ -97,6 +97,18 @@ def calendar_flags(df: DataFrame) -> DataFrame:
     )
 
 
+def relative_amounts(df: DataFrame) -> DataFrame:
+    """Each amount against its user's mean and deviation; null where these are missing or 0."""
+    amt = F.col("txn_amount")
+    avg = F.col("avg_user_transaction_amount")
+    sd = F.col("std_user_transaction_amount")
+    return df.withColumn(
+        "amount_zscore", F.when(sd.isNull() | (sd == 0), F.lit(None).cast("double")).otherwise((amt - avg) / sd)
+    ).withColumn(
+        "amount_to_avg_ratio", F.when(avg.isNull() | (avg == 0), F.lit(None).cast("double")).otherwise(amt / avg)
+    )
+
+
 # ---------------------------------------------------------------- per-user aggregates
 
 
@@ -349,16 +361,7 @@ def engineer_features(
     )
     profile = user_profile(seq).join(location_change_freq(seq), "user_id", "inner")
     out = seq.join(profile, "user_id", "inner")
-    out = calendar_flags(cyclic_hour(out))
-    amt = F.col("txn_amount")
-    avg = F.col("avg_user_transaction_amount")
-    sd = F.col("std_user_transaction_amount")
-    out = out.withColumn(
-        "amount_zscore", F.when(sd.isNull() | (sd == 0), F.lit(None).cast("double")).otherwise((amt - avg) / sd)
-    ).withColumn(
-        "amount_to_avg_ratio", F.when(avg.isNull() | (avg == 0), F.lit(None).cast("double")).otherwise(amt / avg)
-    )
-    return out.select(key, *SOURCE, *FEATURE_COLUMNS)
+    return relative_amounts(calendar_flags(cyclic_hour(out))).select(key, *SOURCE, *FEATURE_COLUMNS)
 
 
 def select_features(features: DataFrame, key: str = "txn_id") -> DataFrame:

@@ -67,6 +67,11 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     )
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _path(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file, or None if it is empty."""
     fs, p = _path(spark, path)
