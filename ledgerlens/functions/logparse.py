@@ -46,18 +46,27 @@ DATE_BODY = r"\b(?:[0-9]{2}[/-][0-9]{2}[/-][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(
 DATE_PATTERN = "(?U)" + DATE_BODY
 USER_PATTERN = r"(?i)(user[0-9]+)"
 TYPE_PATTERN = r"(?iU)\b(" + "|".join(TXN_KEYWORDS) + r")\b"
-AMOUNT_PATTERN = r"([0-9]+\.[0-9]+)"
-
-# The run between an amount and the place: white space, separator characters and stop words. Possessive
-# quantifiers keep matching linear in the length of the run, however long.
-_RUN = r"(?:\s*+(?:[-|@:#./]++|\b(?:" + "|".join(LOCATION_STOPWORDS) + r"):?\b))*+"
-# One candidate per position where an amount starts (the lookahead only reads ahead): groups are
-# 1 amount, 2 currency mark, 3 separator run, 4 the rest of the line.
-LOCATION_CANDIDATES = r"(?isU)(?=([0-9]+\.[0-9]+)([$€£]?)(" + _RUN + r")(.*))[0-9]"
-# Three or more ASCII letters after white space, at the start of the text after a run.
-_WORD_AHEAD = r"(?sU)^\s*+([A-Za-z]{3,})"
+# An amount starts at the first of its digits, so a run of digits is read once, however long it is.
+_AMOUNT = r"(?<![0-9])[0-9]++\.[0-9]++"
+AMOUNT_PATTERN = "(" + _AMOUNT + ")"
+
+
+def _run(words: list[str]) -> str:
+    """White space, separator characters and some of the stop words. Possessive quantifiers never read a run again."""
+    return r"(?:\s*+(?:[-|@:#./]++|\b(?:" + "|".join(words) + r"):?\b))*+"
+
+
+_RUN = _run(LOCATION_STOPWORDS)
+_LONG_WORDS = [w for w in LOCATION_STOPWORDS if len(w) >= 3]
+_PLACE = r"\s*+((?-i:[A-Za-z]{3,}+))"
+# What follows the first amount that has a place: behind the run between them, or a stop word of three or more letters in it.
+PLACE_TAIL = (
+    "(?isU)" + _AMOUNT + "[$€£]?+(?:(?=" + _RUN + _PLACE + ")|(?=" + _run([w for w in LOCATION_STOPWORDS if len(w) < 3])
+    + r"\s*+\b(?:" + "|".join(_LONG_WORDS) + r"):?\b))(.*+)"
+)
+PLACE_AFTER_RUN = "(?isU)^" + _RUN + _PLACE
 # The last stop word of three or more letters in a run, with the text before and after it.
-_LONG_STOPWORD = r"(?isU)^(.*)\b(" + "|".join(w for w in LOCATION_STOPWORDS if len(w) >= 3) + r")\b(.*)$"
+_LONG_STOPWORD = r"(?isU)^(.*)\b(" + "|".join(_LONG_WORDS) + r")\b(.*)$"
 
 # Timestamp layouts, tried in order; each must match the whole text. Day, month, hour, minute and
 # second take one or two digits, the year four, and any white space separates date and time.
@@ -95,8 +104,8 @@ def _rtrim_chars(c: F.Column, chars: str) -> F.Column:
 
 
 def _extract(c: F.Column, pattern: str, idx: int = 1) -> F.Column:
-    """Leftmost match group, or null when the pattern does not match."""
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, idx))
+    """Leftmost match group, or null when the pattern does not match. The group must not be able to match nothing."""
+    return F.nullif(F.regexp_extract(c, pattern, idx), F.lit(""))
 
 
 def is_junk(line: F.Column) -> F.Column:
@@ -170,34 +179,21 @@ def extract_amount(line: F.Column) -> F.Column:
     return _extract(line, AMOUNT_PATTERN).cast("double")
 
 
-def location_candidate(line: F.Column) -> F.Column:
-    """The first usable place candidate of a free-form line, ``struct(run, rest)``, or null.
+def place_tail(line: F.Column) -> F.Column:
+    """The text behind the first amount of a free-form line that a place follows, or null."""
+    return _extract(line, PLACE_TAIL, 2)
 
-    A candidate starts at every amount, left to right; ``run`` is the separator run after the amount
-    and its currency mark, ``rest`` the text after the run. It is usable when three or more ASCII
-    letters follow the run (after white space), or when the run holds a stop word of three or more
-    letters.
-    """
-    runs = F.regexp_extract_all(line, _lit(LOCATION_CANDIDATES), F.lit(3))
-    rests = F.regexp_extract_all(line, _lit(LOCATION_CANDIDATES), F.lit(4))
-    zipped = F.arrays_zip(runs.alias("run"), rests.alias("rest"))
-    good = F.filter(zipped, lambda x: x["rest"].rlike(_WORD_AHEAD) | x["run"].rlike(_LONG_STOPWORD))
-    return F.get(good, 0)
-
-
-def location_from_candidate(cand: F.Column) -> F.Column:
-    """``struct(location, after)`` from a candidate: the letters after the run, or else the last long
-    stop word inside the run; ``after`` is the text that follows the place."""
-    direct = cand["rest"].rlike(_WORD_AHEAD)
-    word = F.regexp_extract(cand["rest"], _WORD_AHEAD, 1)
-    tail = F.regexp_extract(cand["rest"], _WORD_AHEAD + "(.*)$", 2)
-    stop_word = F.regexp_extract(cand["run"], _LONG_STOPWORD, 2)
-    stop_rest = F.concat(F.regexp_extract(cand["run"], _LONG_STOPWORD, 3), cand["rest"])
+
+def location_from_tail(tail: F.Column) -> F.Column:
+    """``struct(location, after)``: the letters behind the run, or else the last long stop word inside it, and what follows."""
+    place = F.regexp_extract(tail, PLACE_AFTER_RUN, 1)
+    run = F.regexp_extract(tail, "(?isU)^" + _RUN, 0)
+    stop_rest = F.concat(F.regexp_extract(run, _LONG_STOPWORD, 3), F.substring(tail, F.length(run) + 1, F.length(tail)))
     return F.when(
-        cand.isNotNull(),
+        tail.isNotNull(),
         F.struct(
-            F.when(direct, word).otherwise(stop_word).alias("location"),
-            F.when(direct, tail).otherwise(stop_rest).alias("after"),
+            F.when(place != "", place).otherwise(F.regexp_extract(run, _LONG_STOPWORD, 2)).alias("location"),
+            F.when(place != "", F.regexp_extract(tail, PLACE_AFTER_RUN + "(.*+)", 2)).otherwise(stop_rest).alias("after"),
         ),
     )
 

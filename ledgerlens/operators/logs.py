@@ -9,6 +9,9 @@ lines are never shuffled, and the result does not depend on how lines are split
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ def read_raw_logs(log_lines: DataFrame, skip_lines: int = 2) -> DataFrame:
 def drop_junk_lines(lines: DataFrame) -> DataFrame:
     """Trimmed text of every line that is neither blank nor a junk marker."""
     line = L.trim_ws(F.col("raw_log"))
-    return spread_for_parsing(lines).select("line_id", line.alias("line")).where(~L.is_junk(F.col("line")))
+    return lines.select("line_id", line.alias("line")).where(~L.is_junk(F.col("line")))
 
 
 def parse_lines(df: DataFrame, active: F.Column | None = None) -> DataFrame:
@@ -54,10 +57,10 @@ def parse_lines(df: DataFrame, active: F.Column | None = None) -> DataFrame:
         F.when(F.col("is_strict"), F.struct(s["location"].alias("location"), s["device"].alias("device"))).alias(
             "__sld"
         ),
-        F.when(free, L.location_candidate(line)).alias("__cand"),
+        F.when(free, L.place_tail(line)).alias("__tail"),
         free.alias("__free"),
     )
-    d = d.withColumn("__loc", F.when(F.col("__free"), L.location_from_candidate(F.col("__cand"))))
+    d = d.withColumn("__loc", F.when(F.col("__free"), L.location_from_tail(F.col("__tail"))))
     d = d.withColumn("__rest", F.when(F.col("__free") & F.col("__loc").isNotNull(), L.device_text(F.col("__loc.after"))))
     d = d.withColumn("timestamp", L.normalize_timestamp(F.col("ts_text")))
     is_partial = F.col("__free") & F.col("__loc").isNull()
@@ -83,8 +86,9 @@ def parse_lines(df: DataFrame, active: F.Column | None = None) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound: when the input arrives in fewer splits than the cluster has cores, spread
-    it round-robin. Large inputs already have enough splits and are not shuffled."""
+    """Parsing is CPU-bound: when a table is read in fewer splits than the cluster has cores, spread
+    it round-robin. Large inputs already have enough splits and are not shuffled. Give it the table as read, since
+    counting the partitions of a shuffled one runs the shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -93,7 +97,7 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
 
 def classify_lines(log_lines: DataFrame, skip_lines: int = 2) -> DataFrame:
     """All lines with ``line`` (trimmed), ``outcome`` and the parsed fields (null unless parsed)."""
-    d = spread_for_parsing(log_lines).select(
+    d = log_lines.select(
         "line_id", "log_file", "line_no", "raw_log", L.trim_ws(F.col("raw_log")).alias("line")
     )
     header = F.col("line_no") <= F.lit(skip_lines)
@@ -146,3 +150,28 @@ def files_without_header(log_lines: DataFrame) -> DataFrame:
     return files.join(first, "log_file", "left").where(
         F.col("h").isNull() | (F.col("h") != HEADER_TEXT)
     ).select("log_file")
+
+
+def line_shape(line: F.Column) -> F.Column:
+    """``line`` with each run of letters as ``a``, each run of digits as ``9`` and each run of one other character as that character."""
+    letters = F.regexp_replace(line, r"\p{L}++", "a")
+    return F.regexp_replace(F.regexp_replace(letters, "[0-9]++", "9"), r"(?s)([^a9])\1++", "$1")
+
+
+def incomplete_shapes(classified: DataFrame) -> DataFrame:
+    """The shapes of lines that lack a field or gave no record: how many there are, and what they lack.
+
+    Shapes are counted within each task first, so the frequent ones don't travel line by line.
+    """
+    dropped = F.col("kind") == "empty_record"
+    absent = lambda c: F.col(c).isNull() | F.col(c).cast("string").isin("", L.MISSING)
+    names = dict(zip(["n_no_time", "n_no_user", "n_no_type", "n_no_amount", "n_no_location", "n_no_device"], PARSED_FIELDS))
+    lines = classified.select(
+        "line_id", "line", F.col("kind").isin("record", "empty_record").alias("read"), dropped.alias("n_dropped"), *[(dropped | absent(c)).alias(n) for n, c in names.items()]
+    )
+    # A filter here would be moved below the parse and repeat it for each field, so other lines form a group that is dropped.
+    incomplete = F.col("read") & reduce(or_, map(F.col, names))
+    shapes = lines.groupBy(F.when(incomplete, line_shape(F.col("line"))).alias("shape")).agg(
+        F.count_if(incomplete).alias("n_lines"), *[F.count_if(n).alias(n) for n in ("n_dropped", *names)], F.min("line_id").alias("example_line_id")
+    )
+    return shapes.where("n_lines > 0")

@@ -16,12 +16,17 @@ def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "log_lines")
 
 
+def spread_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log lines, dealt to all cores for parsing."""
+    return LG.spread_for_parsing(log_lines(spark, base_dir))
+
+
 def read_raw_logs(spark: SparkSession, base_dir: str, skip_lines: int = 2) -> DataFrame:
     return LG.read_raw_logs(log_lines(spark, base_dir), skip_lines)
 
 
 def drop_junk_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LG.drop_junk_lines(read_raw_logs(spark, base_dir))
+    return LG.drop_junk_lines(LG.read_raw_logs(spread_lines(spark, base_dir)))
 
 
 def _parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def extract_device(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LG.classify_lines(log_lines(spark, base_dir))
+    return LG.classify_lines(spread_lines(spark, base_dir))
 
 
 def parse_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,8 +92,8 @@ def check_headers(spark: SparkSession, base_dir: str) -> None:
 
 def routed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of the files that start with the ``raw_log`` header; other files are named in the log and left out."""
-    lines = log_lines(spark, base_dir)
-    others = LG.files_without_header(lines)
+    lines = spread_lines(spark, base_dir)
+    others = LG.files_without_header(log_lines(spark, base_dir))
     names = [r["log_file"] for r in others.limit(20).collect()]
     if not names:
         return lines
@@ -122,6 +127,11 @@ def parse_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return LG.quality_report(_classified(spark, base_dir))
 
 
+def incomplete_log_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line layouts that the parser reads only in part or not at all, and the fields they lose."""
+    return LG.incomplete_shapes(_classified(spark, base_dir))
+
+
 def parsed_usable(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed records with a user and a time, as transactions keyed by ``row_id``."""
     parsed = LG.parsed_records(_classified(spark, base_dir))

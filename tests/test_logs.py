@@ -1,5 +1,8 @@
 """Log parsing of worked lines, and the laws of the parsed table and the quarantine."""
 
+import itertools
+import time
+import unicodedata
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -62,6 +65,45 @@ def test_long_separator_runs_never_stall(spark):
     assert out[3]["location"] == "No data"
 
 
+def test_long_lines_take_seconds(spark):
+    # Made-up lines of up to two million characters: digits without end, amounts without a place, and runs before one.
+    lines = [
+        ("user1 debit " + "7" * 2_000_000, None, "No data"),
+        ("user1 debit " + "7" * 1_000_000 + ".25 Leeds", None, "Leeds"),
+        ("user1 debit" + " 1.25" * 200_000 + " at Leeds", 1.25, "Leeds"),
+        ("user1 debit" + " 1.25 to" * 100_000, 1.25, "No data"),
+        ("user1 debit 1" + ".2" * 400_000 + " Leeds", 1.2, "Leeds"),
+        ("user1 debit 1.25" + " - at" * 200_000 + " Leeds", 1.25, "Leeds"),
+        ("user1 debit 1.25" + " - from:" * 100_000, 1.25, "from"),
+        ("user1 debit 1.25 " + "x" * 1_000_000, 1.25, "x" * 1_000_000),
+        ("2025-" * 300_000 + " user1", None, "No data"),
+        ("1.25::" * 300_000 + "user", 1.25, "user"),
+    ]
+    df = spark.createDataFrame([(i, "f.csv", i + 3, line) for i, (line, _, _) in enumerate(lines)], "line_id long, log_file string, line_no long, raw_log string")
+    started = time.time()
+    got = {r["line_id"]: r for r in LG.classify_lines(df).select("line_id", "txn_amount", "location").collect()}
+    assert time.time() - started < 60
+    for i, (_, amount, place) in enumerate(lines):
+        assert got[i]["location"] == place and (i == 1 or got[i]["txn_amount"] == amount)
+
+
+def test_shapes_of_incomplete_lines(spark, sf0001):
+    def shape(line):
+        kinds = ["a" if unicodedata.category(c)[0] == "L" else "9" if c in "0123456789" else c for c in line]
+        return "".join(k for k, _ in itertools.groupby(kinds))
+
+    lines = LG.classify_lines(P.log_lines(spark, sf0001)).collect()
+    expected = {}
+    for r in sorted(lines, key=lambda r: r["line_id"]):
+        lost = [r["kind"] == "empty_record" or r[c] in (None, "", "No data") for c in FIELDS]
+        if r["kind"] in ("record", "empty_record") and any(lost):
+            counts = expected.setdefault(shape(r["line"]), [0] * 8 + [r["line_id"]])
+            for i, n in enumerate([1, r["kind"] == "empty_record", *lost]):
+                counts[i] += n
+    got = {r["shape"]: list(r[1:]) for r in P.incomplete_log_shapes(spark, sf0001).collect()}
+    assert got == expected and sum(c[1] for c in got.values()) == sum(r["kind"] == "empty_record" for r in lines)
+
+
 def test_every_line_once(spark, sf001):
     parsed = P.parse_log_files(spark, sf001)
     quarantined = P.quarantine_log_lines(spark, sf001)
