@@ -36,10 +36,11 @@ def top_contributions(
     """``key, rank, feature, value, shap``: the largest absolute attributions per row.
 
     Needs ``feature_idx`` (forest order) in ``attr``. A row whose features are all skipped keeps its
-    first-ranked feature.
+    first-ranked feature. Where ``attr`` has a column ``source``, it stands for ``sources`` and is passed on.
     """
     n = max(1, int(top_n))
-    src = _source_col(F.col("feature"), sources)
+    known = [c for c in attr.columns if c == "source"]
+    src = F.col("source") if known else _source_col(F.col("feature"), sources)
     inactive = src.isNotNull() & (F.col("value").isNull() | (F.col("value") == 0))
     keep = ~inactive if skip_inactive else F.lit(True)
     order = [F.abs(F.col("shap")).desc(), F.col("feature_idx").asc()]
@@ -58,6 +59,7 @@ def top_contributions(
         "feature",
         "value",
         "shap",
+        *known,
     )
 
 
@@ -92,7 +94,7 @@ def clause(feature: F.Column, value: F.Column, shap: F.Column, src: F.Column, de
 
 def sentences(top: DataFrame, key: str, sources: dict[str, str], device_numeric: bool = False) -> DataFrame:
     """``key, explanation``: the clauses of each row in rank order, as one sentence."""
-    with_src = top.withColumn("__src", _source_col(F.col("feature"), sources))
+    with_src = top.withColumn("__src", F.col("source") if "source" in top.columns else _source_col(F.col("feature"), sources))
     cl = clause(F.col("feature"), F.col("value"), F.col("shap"), F.col("__src"), device_numeric)
     parts = with_src.select(F.col(key), "rank", cl.alias("clause"))
     agg = parts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", "clause"))).alias("c"))

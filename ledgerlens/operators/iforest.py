@@ -73,14 +73,43 @@ class ForestArrays:
     depth: np.ndarray  # (trees, nodes)
     psi: int
     max_depth: int
+    # Category column that each feature is a level of, or None for a number. Numbers come first.
+    sources: list[str | None] | None = None
+
+    def __post_init__(self):
+        sources = self.sources or [None] * len(self.features)
+        self.numbers = [f for f, s in zip(self.features, sources) if s is None]
+        self.categories = list(dict.fromkeys(s for s in sources if s))
+        self.codes = {c: {f[len(c) + 1 :]: i for i, (f, s) in enumerate(zip(self.features, sources)) if s == c} for c in self.categories}
+        self.column = np.array([i if s is None else len(self.numbers) + self.categories.index(s) for i, s in enumerate(sources)], dtype=np.int64)
+        self.level = np.array([-1 if s is None else i for i, s in enumerate(sources)], dtype=np.int64)
 
     @property
     def n_trees(self) -> int:
         return self.feat.shape[0]
 
+    def inputs(self, rows: pd.DataFrame) -> np.ndarray:
+        """The numbers of ``rows``, then for each category column which feature its value is (-1 for none)."""
+        x = rows[self.numbers].to_numpy(dtype=np.float64)
+        codes = [rows[c].map(self.codes[c]).fillna(-1).to_numpy(dtype=np.float64) for c in self.categories]
+        return np.column_stack([x, *codes]) if codes else x
+
+    def values(self, x: np.ndarray, rows: np.ndarray | slice, features: np.ndarray) -> np.ndarray:
+        """Values of ``features`` in the given rows of ``inputs``; a level is 1 where the row has it and 0 elsewhere."""
+        found = x[rows, self.column[features]]
+        if not self.categories:
+            return found
+        level = self.level[features]
+        return np.where(level < 0, found, found == level)
+
 
-def forest_arrays(nodes: pd.DataFrame, features: list[str], model_id: int) -> ForestArrays:
+def forest_arrays(nodes: pd.DataFrame, features: list[str], model_id: int, categories: list[str] | None = None) -> ForestArrays:
+    """The trees of one model. ``features`` names the numbers; levels of ``categories`` follow from the nodes' ``source``."""
     nodes = nodes[nodes["model_id"] == model_id]
+    levels = []
+    if categories:
+        found = {(s, f) for s, f in zip(nodes["source"], nodes["feature"]) if isinstance(s, str)}
+        levels = sorted(found, key=lambda k: (categories.index(k[0]), k[1].encode()))
     tree_ids = sorted(nodes["tree_id"].unique())
     tpos = {t: i for i, t in enumerate(tree_ids)}
     max_depth = int(nodes["depth"].max())
@@ -91,11 +120,13 @@ def forest_arrays(nodes: pd.DataFrame, features: list[str], model_id: int) -> Fo
     leaf_h = np.zeros((n_t, width))
     ns = np.zeros((n_t, width))
     dep = np.zeros((n_t, width), dtype=np.int32)
-    fpos = {f: i for i, f in enumerate(features)}
+    keys = [(None, f) for f in features] + levels
+    fpos = {k: i for i, k in enumerate(keys)}
+    sources = nodes["source"].where(nodes["source"].notna(), None) if categories else [None] * len(nodes)
     ti = nodes["tree_id"].map(tpos).to_numpy()
     ni = nodes["node_id"].to_numpy().astype(np.int64)
     is_leaf = nodes["feature"].isna().to_numpy()
-    fidx = np.array([-1 if leaf else fpos[f] for f, leaf in zip(nodes["feature"], is_leaf)], dtype=np.int32)
+    fidx = np.array([-1 if leaf else fpos[s, f] for s, f, leaf in zip(sources, nodes["feature"], is_leaf)], dtype=np.int32)
     feat[ti, ni] = fidx
     thr[ti, ni] = np.nan_to_num(nodes["threshold"].to_numpy(dtype=np.float64))
     ns[ti, ni] = nodes["n_samples"].to_numpy(dtype=np.float64)
@@ -103,7 +134,7 @@ def forest_arrays(nodes: pd.DataFrame, features: list[str], model_id: int) -> Fo
     leaf_h[ti, ni] = np.where(is_leaf, dep[ti, ni] + c_factor(ns[ti, ni]), 0.0)
     roots = nodes[nodes["node_id"] == 0]
     psi = int(roots["n_samples"].max())
-    return ForestArrays(model_id, list(features), feat, thr, leaf_h, ns, dep, psi, max_depth)
+    return ForestArrays(model_id, [f for _, f in keys], feat, thr, leaf_h, ns, dep, psi, max_depth, [s for s, _ in keys])
 
 
 def leaf_index(fa: ForestArrays, x: np.ndarray) -> np.ndarray:
@@ -117,7 +148,7 @@ def leaf_index(fa: ForestArrays, x: np.ndarray) -> np.ndarray:
         internal = f >= 0
         if not internal.any():
             break
-        xv = x[rows, np.where(internal, f, 0)]
+        xv = fa.values(x, rows, np.where(internal, f, 0))
         left = xv <= fa.thr[t_idx, idx]
         idx = np.where(internal, np.where(left, 2 * idx + 1, 2 * idx + 2), idx)
     return idx
@@ -164,22 +195,20 @@ def score(
 ) -> DataFrame:
     """Raw scores of every row under every forest: ``model_id, key, mean_path, raw_score``.
 
-    ``rows`` holds ``key`` and the feature columns; a null feature counts as 0.
+    ``rows`` holds ``key``, the columns ``features`` and the forests' category columns; a null number counts as 0.
     """
     ship_package(spark)
     bc = spark.sparkContext.broadcast(forests)
-    data = rows.select(F.col(key), *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
-    # Column positions of each forest's features within ``features``.
-    positions = [[features.index(f) for f in fa.features] for fa in forests]
+    categories = dict.fromkeys(c for fa in forests for c in fa.categories)
+    data = rows.select(F.col(key), *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features], *categories)
 
     def run(batches):
         fs = bc.value
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf[features].to_numpy(dtype=np.float64)
-            for fa, pos in zip(fs, positions):
-                h = mean_path(fa, x[:, pos])
+            for fa in fs:
+                h = mean_path(fa, fa.inputs(pdf))
                 yield pd.DataFrame(
                     {
                         "model_id": np.full(len(pdf), fa.model_id, dtype=np.int64),
@@ -274,34 +303,54 @@ def fit(
     max_samples: int = 128,
     seed: int = 42,
     model_id: int = 1,
+    categories: list[str] | None = None,
+    dropped: DataFrame | None = None,
 ) -> DataFrame:
-    """Grow an isolation forest on ``rows`` (``key`` and feature columns, nulls as 0); node table out."""
+    """Grow an isolation forest on ``rows`` (``key`` and feature columns, nulls as 0); node table out.
+
+    Each level of a column in ``categories`` is a 0/1 feature after the numbers, unless ``dropped`` (``source``, ``level``) lists it.
+    Only levels that a tree's own rows have can split them, so a tree never sees the others. The node table then has the column ``source``.
+    """
     ship_package(spark)
     n = rows.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n)
-    data = rows.select(F.col(key), *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
+    categories = categories or []
+    data = rows.select(F.col(key), *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features], *categories)
     sample = tree_samples(data, key, seed, n_trees, psi, n)
+    excluded = set()
+    if categories and dropped is not None:
+        sample = cut_lineage(sample)
+        seen = sample.select(F.inline(F.array(*[F.struct(F.lit(c).alias("source"), F.col(c).alias("level")) for c in categories]))).distinct()
+        # At most one for each column of each sampled row, however many levels there are.
+        excluded = {(r["source"], r["level"]) for r in dropped.join(F.broadcast(seen), ["source", "level"], "left_semi").select("source", "level").collect()}
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
         pdf = pdf.sort_values(key)
         x = pdf[features].to_numpy(dtype=np.float64)
+        names, sources = list(features), [None] * len(features)
+        for c in categories:
+            levels = sorted({v for v in pdf[c] if v is not None and (c, v) not in excluded}, key=str.encode)
+            x = np.column_stack([x, *[(pdf[c] == v).to_numpy(dtype=np.float64) for v in levels]])
+            names, sources = names + [f"{c}_{v}" for v in levels], sources + [c] * len(levels)
         nodes = grow_tree(x, tree_id, seed, psi)
-        return pd.DataFrame(
+        grown = pd.DataFrame(
             {
                 "model_id": np.full(len(nodes), model_id, dtype=np.int64),
                 "tree_id": np.full(len(nodes), tree_id, dtype=np.int64),
                 "node_id": np.array([r[0] for r in nodes], dtype=np.int64),
                 "depth": np.array([r[1] for r in nodes], dtype=np.int32),
                 "n_samples": np.array([r[2] for r in nodes], dtype=np.int64),
-                "feature": [features[r[3]] if r[3] >= 0 else None for r in nodes],
+                "feature": [names[r[3]] if r[3] >= 0 else None for r in nodes],
                 "threshold": [r[4] for r in nodes],
             }
         )
+        return grown.assign(source=[sources[r[3]] if r[3] >= 0 else None for r in nodes]) if categories else grown
 
+    schema = T.StructType([*NODE_SCHEMA, *([T.StructField("source", T.StringType())] if categories else [])])
     # The samples are small, so adaptive execution would merge them into one partition and grow every
     # tree in one task; an explicit partition count on tree_id keeps the trees spread over the cores.
     spread = min(n_trees, spark.sparkContext.defaultParallelism * 2)
-    return sample.repartition(spread, "tree_id").groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
+    return sample.repartition(spread, "tree_id").groupBy("tree_id").applyInPandas(grow, schema)

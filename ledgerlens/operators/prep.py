@@ -1,12 +1,12 @@
 """Turning the feature table into a model-ready matrix: indicators, selection and scaling.
 
-* Indicators: one 0/1 column ``<column>_<level>`` per distinct non-null value (exact strings, levels
-  sorted by code point, none dropped). In sparse form nothing is collected; for the dense matrix the
-  level list is collected once, after a check of its size.
+* Indicators: one 0/1 feature ``<column>_<level>`` per distinct non-null value (exact strings, levels
+  sorted by code point, none dropped). There may be any number of levels: a row names those that it has, and tables of
+  levels stay distributed.
 * Selection: numeric columns with sample variance below a threshold are dropped (indicators are never
   tested); then a column is dropped when an earlier candidate has Pearson r above a threshold with it.
-  Correlations are pairwise-complete and come from per-partition moment matrices (NumPy products over
-  Arrow batches) summed by a partial aggregate: the data is read once, whatever the number of pairs.
+  Correlations are pairwise-complete. Those of numbers come from per-partition moment matrices (NumPy products over
+  Arrow batches) summed by a partial aggregate; those with a level from the counts and sums of the rows that have it.
 * Scaling: each numeric column has a method (standard, min-max or robust) and is scaled with a
   ``(centre, divisor)`` pair fitted in a fixed number of aggregates; nulls are ignored when fitting
   and stay null.
@@ -15,6 +15,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import NUMERIC_FEATURES
 from ledgerlens.operators.quantiles import exact_percentiles_many
+from ledgerlens.session import cut_lineage
 
 CATEGORICAL = ["txn_type", "location", "device"]
-MAX_LEVELS = 10_000
+#: Levels are sent whole to every task while there are no more than this.
+FEW_LEVELS = 200_000
 
 # Scaling groups, which are also the column order of the scaled matrix.
 STANDARD_COLUMNS = ["amount_zscore", "hour_of_day_sin", "hour_of_day_cos"]
@@ -66,53 +70,28 @@ NOTEBOOK_NUMERIC = [
 ]
 NOTEBOOK_CATEGORICAL = ["txn_type", "location", "device", "most_common_location"]
 
-INDICATOR_PREFIXES = ("location_", "txn_type_", "device_", "most_common_location_")
-
 
 # ---------------------------------------------------------------- indicators
 
 
-def one_hot_sparse(df: DataFrame, key: str, columns=CATEGORICAL) -> DataFrame:
-    """``key, feature`` for every indicator that is 1; a null value gives no row."""
-    parts = [
-        df.where(F.col(c).isNotNull()).select(F.col(key), F.concat(F.lit(f"{c}_"), F.col(c)).alias("feature"))
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def active_levels(columns=CATEGORICAL) -> F.Column:
+    """The indicators that are 1 in a row: its values, each with the ``place`` and name (``source``) of its column."""
+    values = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("place"), F.lit(c).alias("source"), F.col(c).alias("level"))) for i, c in enumerate(columns)]
+    return F.array_compact(F.array(*values))
 
 
-def fit_levels(df: DataFrame, columns=CATEGORICAL) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per column, after checking their number."""
-    stacked = None
-    for c in columns:
-        p = df.where(F.col(c).isNotNull()).select(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")).distinct()
-        stacked = p if stacked is None else stacked.unionByName(p)
-    n = stacked.count()
-    if n > MAX_LEVELS:
-        raise ValueError(f"{n} category levels exceed the limit of {MAX_LEVELS}")
-    levels = {c: [] for c in columns}
-    for r in stacked.collect():
-        levels[r["c"]].append(r["v"])
-    # Code-point order, as Spark and DuckDB compare strings.
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in levels.items()}
+def level_name() -> F.Column:
+    return F.concat("source", F.lit("_"), "level")
 
 
-def indicator_names(levels: dict[str, list[str]]) -> list[str]:
-    return [f"{c}_{v}" for c, vs in levels.items() for v in vs]
-
-
-def indicator_exprs(levels: dict[str, list[str]]) -> list[F.Column]:
-    """0/1 expressions, one per level, in ``indicator_names`` order (to be aliased by the caller:
-    Spark column names ignore case, while levels do not)."""
-    return [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, vs in levels.items() for v in vs]
+def one_hot_sparse(df: DataFrame, key: str, columns=CATEGORICAL) -> DataFrame:
+    """``key, feature`` for every indicator that is 1; a null value gives no row."""
+    return df.select(key, F.inline(active_levels(columns))).select(key, level_name().alias("feature"))
 
 
-def internal_names(n: int) -> list[str]:
-    """Positional column names for a wide matrix whose feature names may differ only in case."""
-    return [f"__c{k}" for k in range(n)]
+def few(levels: DataFrame) -> DataFrame:
+    """A table of levels to join with: sent whole to every task if it is small."""
+    return F.broadcast(levels) if levels.count() <= FEW_LEVELS else levels
 
 
 # ---------------------------------------------------------------- variance
@@ -195,14 +174,7 @@ def correlations(df: DataFrame, cols: list[str], names: list[str] | None = None)
     centres = {c: means[f"m{k}"] for k, c in enumerate(cols)}
     mom = pairwise_moments(df, cols, centres)
     n, sx, sy, sxx, syy, sxy = (F.col(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"])
-    cov = n * sxy - sx * sy
-    vx = n * sxx - sx * sx
-    vy = n * syy - sy * sy
-    # Relative tolerance for "no spread": guards against rounding noise in n*sxx - sx^2.
-    eps = F.lit(1e-12)
-    no_spread = (vx <= eps * n * sxx) | (vy <= eps * n * syy)
-    r = F.when((n < 2) | no_spread, F.lit(None).cast("double")).otherwise(cov / F.sqrt(vx * vy))
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    r = _pearson(n, sx, sy, sxx, syy, sxy)
     names = F.array(*[F.lit(c) for c in names_list])
     return mom.select(
         F.get(names, F.col("i")).alias("feature_a"),
@@ -220,6 +192,61 @@ def correlated_columns(corr_pd: pd.DataFrame, cols: list[str], threshold: float
     return [c for c in cols if c in dropped]
 
 
+def _pearson(n, sx, sy, sxx, syy, sxy) -> F.Column:
+    """r from sums over ``n`` rows; null with fewer than two rows or where either side has no spread.
+
+    Spread is compared with the size of the values, as rounding leaves some where there is none.
+    """
+    vx, vy = n * sxx - sx * sx, n * syy - sy * sy
+    flat = (vx <= 1e-12 * n * sxx) | (vy <= 1e-12 * n * syy)
+    return F.when((n >= 2) & ~flat, F.least(F.greatest((n * sxy - sx * sy) / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)))
+
+
+class Levels:
+    """How the levels of some columns go together with numbers and with each other, from counts alone."""
+
+    def __init__(self, df: DataFrame, numbers: list[str], columns=CATEGORICAL):
+        self.df, self.numbers, self.columns = df, numbers, columns
+        value = lambda c: F.col(f"`{c}`").cast("double")
+        row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(value(c)).alias(f"m{k}") for k, c in enumerate(numbers)]).first()
+        self.n = float(row["n"])
+        moved = [(value(c) - F.lit(float(row[f"m{k}"] or 0.0))).alias(f"x{k}") for k, c in enumerate(numbers)]
+        rows = df.select(*moved, active_levels(columns).alias("levels"))
+        sums = [f(f"x{k}").alias(f"{a}{k}") for k in range(len(numbers)) for a, f in (("n", F.count), ("s", F.sum))]
+        squares = [F.sum(F.col(f"x{k}") * F.col(f"x{k}")).alias(f"q{k}") for k in range(len(numbers))]
+        self.totals = rows.agg(F.lit(0).alias("none"), *sums, *squares).first()
+        #: ``place``, ``source``, ``level``, ``rows`` that have it, and their counts and sums of each number.
+        self.table = cut_lineage(
+            rows.select("*", F.inline("levels")).groupBy("place", "source", "level").agg(F.count(F.lit(1)).cast("double").alias("rows"), *sums)
+        )
+
+    def with_numbers(self) -> list[F.Column]:
+        """For each number its correlation with a level of ``table``."""
+        total = lambda a, k: F.lit(float(self.totals[f"{a}{k}"] or 0.0))
+        own = lambda a, k: F.coalesce(F.col(f"{a}{k}"), F.lit(0)).cast("double")
+        return [_pearson(total("n", k), total("s", k), own("n", k), total("q", k), own("n", k), own("s", k)) for k in range(len(self.numbers))]
+
+    def together(self) -> DataFrame:
+        """Pairs of levels that some row has, ``a`` in an earlier column than ``b``: the number of such rows as ``both``."""
+        levels = active_levels(self.columns)
+        pairs = F.flatten(F.transform(levels, lambda a: F.transform(F.filter(levels, lambda b: b["place"] > a["place"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+        return self.df.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.count(F.lit(1)).cast("double").alias("both"))
+
+    def pair(self, a: F.Column, b: F.Column, both: F.Column) -> F.Column:
+        """The correlation of two levels that ``a`` and ``b`` rows have, and ``both`` rows have together."""
+        return _pearson(F.lit(self.n), a, b, a, b, both)
+
+    def correlated(self, threshold: float = 0.9) -> DataFrame:
+        """``source`` and ``level`` of those with an earlier number or level above ``threshold``. Levels that never meet can't be."""
+        high = [F.coalesce(r > threshold, F.lit(False)) for r in self.with_numbers()]
+        by_number = self.table.where(reduce(or_, high, F.lit(False))).select("source", "level")
+        known = few(self.table.select(F.struct("place", "source", "level").alias("key"), "rows"))
+        side = lambda name: known.select(F.col("key").alias(name), F.col("rows").alias(f"rows_{name}"))
+        pairs = self.together().join(side("a"), "a").join(side("b"), "b")
+        by_level = pairs.where(self.pair(F.col("rows_a"), F.col("rows_b"), F.col("both")) > threshold).select("b.source", "b.level")
+        return cut_lineage(by_number.unionByName(by_level).distinct())
+
+
 # ---------------------------------------------------------------- scaling
 
 

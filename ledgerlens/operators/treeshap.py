@@ -148,16 +148,19 @@ def build_tables(fa: ForestArrays) -> ShapTables:
     )
 
 
-def shap_values(tb: ShapTables, x: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """Shapley values (rows, features) of the mean path length."""
+def shap_values(tb: ShapTables, x: np.ndarray, chunk: int = 256, fa: ForestArrays | None = None) -> np.ndarray:
+    """Shapley values (rows, features) of the mean path length. With ``fa``, rows are given as its ``inputs``."""
     n = x.shape[0]
     out = np.zeros((n, tb.n_features))
     has_ls = len(tb.ls_leaf) > 0
+    by_feature = np.argsort(tb.ls_feature, kind="stable")
+    used, first = np.unique(tb.ls_feature[by_feature], return_index=True)
     for lo in range(0, n, chunk):
         xb = x[lo : lo + chunk]
         if not has_ls:
             continue
-        ok = (xb[:, tb.cond_feature] <= tb.cond_thr[None, :]) == tb.cond_left[None, :]
+        given = xb[:, tb.cond_feature] if fa is None else fa.values(xb, slice(None), tb.cond_feature)
+        ok = (given <= tb.cond_thr[None, :]) == tb.cond_left[None, :]
         b = np.minimum.reduceat(ok.astype(np.int8), tb.cond_ls_start, axis=1)  # (rows, leaf-slots)
         weighted = b.astype(np.int64) * tb.ls_bit[None, :]
         code_ls = np.add.reduceat(weighted, tb.leaf_ls_start[tb.leaf_d > 0], axis=1)
@@ -166,12 +169,7 @@ def shap_values(tb: ShapTables, x: np.ndarray, chunk: int = 256) -> np.ndarray:
         code = code_ls[:, leaf_pos[tb.ls_leaf]]
         idx = tb.leaf_offset[tb.ls_leaf][None, :] + code * tb.leaf_d[tb.ls_leaf][None, :] + tb.ls_slot[None, :]
         vals = tb.table[idx]
-        res = np.zeros((xb.shape[0], tb.n_features))
-        for f in range(tb.n_features):
-            sel = tb.ls_feature == f
-            if sel.any():
-                res[:, f] = vals[:, sel].sum(axis=1)
-        out[lo : lo + chunk] = res
+        out[lo : lo + chunk, used] = np.add.reduceat(vals[:, by_feature], first, axis=1)
     return out
 
 
@@ -222,3 +220,35 @@ def attributions(
     return out.select(
         F.col(key), F.get(name_arr, F.col("feature_idx")).alias("feature"), "feature_idx", "value", "shap", "base_value"
     )
+
+
+def reasons(spark: SparkSession, rows: DataFrame, key: str, fa: ForestArrays) -> DataFrame:
+    """``attributions`` of a forest with categories, for all numbers and the levels that a row has: other levels are 0.
+
+    ``source`` is the category column behind a feature, null for numbers.
+    """
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast((fa, build_tables(fa)))
+    numbers = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in fa.numbers]
+
+    def run(batches):
+        forest, tables = bc.value
+        names = np.array(forest.features, dtype=object)
+        sources = np.array(forest.sources, dtype=object)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                pdf = batch.iloc[at : at + 256]
+                x = forest.inputs(pdf)
+                shap, n = shap_values(tables, x, fa=forest), len(forest.numbers)
+                features = np.column_stack([np.tile(np.arange(n), (len(pdf), 1)), x[:, n:].astype(np.int64)])
+                row, place = np.nonzero(features >= 0)
+                f = features[row, place]
+                yield pd.DataFrame(
+                    {
+                        key: pdf[key].to_numpy(dtype=np.int64)[row], "feature": names[f], "source": sources[f], "feature_idx": f.astype(np.int32),
+                        "value": np.where(place < n, x[row, place], 1.0), "shap": shap[row, f], "base_value": tables.base_value,
+                    }
+                )
+
+    schema = f"{key} long, feature string, source string, feature_idx int, value double, shap double, base_value double"
+    return rows.select(key, *numbers, *fa.categories).mapInPandas(run, schema)

@@ -32,6 +32,11 @@ from ledgerlens.sources.tables import SOURCE_FIELDS
 REPORT_FIELDS = [*SOURCE_FIELDS, "anomaly_score", "anomaly_label", "explanation"]
 
 
+def fit_forest(spark: SparkSession, matrix: MX.Matrix, **settings) -> DataFrame:
+    """The nodes of a forest grown on a matrix."""
+    return IF.fit(spark, matrix.df, matrix.key, matrix.numbers, categories=matrix.categories, dropped=matrix.dropped, **settings)
+
+
 class Detector:
     """A forest fitted on a matrix, with the matrix rows' scores and labels."""
 
@@ -40,29 +45,19 @@ class Detector:
         self.spark = spark
         self.matrix = matrix
         self.key = matrix.key
-        self.nodes = cut_lineage(
-            IF.fit(spark, matrix.df, self.key, matrix.cols, n_trees=n_trees, max_samples=max_samples, seed=seed,
-                   model_id=model_id)
-        )
-        self.fa = IF.forest_arrays(IF.load_node_table(self.nodes), matrix.cols, model_id)
+        self.nodes = cut_lineage(fit_forest(spark, matrix, n_trees=n_trees, max_samples=max_samples, seed=seed, model_id=model_id))
+        self.fa = IF.forest_arrays(IF.load_node_table(self.nodes), matrix.numbers, model_id, matrix.categories)
         self.settings = {"n_trees": n_trees, "max_samples": max_samples, "seed": seed, "contamination": contamination}
-        scored = cut_lineage(IF.score(spark, matrix.df, self.key, matrix.cols, [self.fa]))
+        scored = cut_lineage(IF.score(spark, matrix.df, self.key, matrix.numbers, [self.fa]))
         self.labelled = IF.label(scored, contamination)
 
-    def named_nodes(self) -> DataFrame:
-        """The node table with real feature names."""
-        names = F.create_map(*[x for c, f in zip(self.matrix.cols, self.matrix.features) for x in (F.lit(c), F.lit(f))])
-        return self.nodes.withColumn("feature", F.element_at(names, F.col("feature")))
-
     def save(self, path: str) -> None:
-        save_model(self.spark, path, self.named_nodes(), self.matrix.features, self.settings, self.matrix.state)
+        save_model(self.spark, path, self.nodes, self.matrix.numbers, self.settings, self.matrix.state, self.matrix.levels())
 
-    def explanations(self, ids: DataFrame, top_n: int = 3, notebook: bool = False) -> DataFrame:
+    def explanations(self, ids: DataFrame, top_n: int = 3) -> DataFrame:
         rows = self.matrix.df.join(ids, self.key, "left_semi")
-        attr = TS.attributions(self.spark, rows, self.key, self.matrix.cols, self.fa, self.matrix.features)
-        sources = EX.indicator_source(self.matrix.state["levels"])
-        top = EX.top_contributions(attr, self.key, sources, top_n, skip_inactive=not notebook)
-        return EX.sentences(top, self.key, sources, device_numeric=notebook)
+        top = EX.top_contributions(TS.reasons(self.spark, rows, self.key, self.fa), self.key, {}, top_n)
+        return EX.sentences(top, self.key, {})
 
     def flagged(self) -> DataFrame:
         return self.labelled.where(F.col("anomaly_label") == -1)
@@ -151,19 +146,15 @@ def explain_logs_with_saved_forest(spark: SparkSession, base_dir: str, contamina
 def _current_matrix(spark: SparkSession, base_dir: str) -> MX.Matrix:
     usable = T.usable(current_txns(spark, base_dir))
     feats = cut_lineage(FE.engineer_features(usable, "txn_id"))
-    m = MX.default_matrix(feats, "txn_id")
-    return MX.Matrix(cut_lineage(m.df), m.key, m.features, m.state)
+    return MX.default_matrix(feats, "txn_id").stored()
 
 
 def iforest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit 100 trees of 128 rows (seed 42) on the default matrix; store nodes, names and settings."""
     m = _current_matrix(spark, base_dir)
-    nodes = IF.fit(spark, m.df, "txn_id", m.cols, n_trees=100, max_samples=128, seed=42, model_id=1)
-    names = F.create_map(*[x for c, f in zip(m.cols, m.features) for x in (F.lit(c), F.lit(f))])
-    named = nodes.withColumn("feature", F.element_at(names, F.col("feature")))
-    path = out(spark, base_dir, "fitted_forest")
-    save_model(spark, path, named, m.features, {"n_trees": 100, "max_samples": 128, "seed": 42}, m.state)
-    return spark.read.parquet(f"{path}/nodes")
+    path, settings = out(spark, base_dir, "fitted_forest"), {"n_trees": 100, "max_samples": 128, "seed": 42}
+    save_model(spark, path, fit_forest(spark, m, **settings, model_id=1), m.numbers, settings, m.state, m.levels())
+    return spark.read.parquet(f"{path}/nodes").select(*IF.NODE_SCHEMA.names)
 
 
 def tune_and_detect(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,13 +166,13 @@ def tune_and_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _current_matrix(spark, base_dir)
     forests = []
     for psi in (128, 256):
-        nodes = IF.load_node_table(IF.fit(spark, m.df, "txn_id", m.cols, n_trees=200, max_samples=psi, seed=42))
+        nodes = IF.load_node_table(fit_forest(spark, m, n_trees=200, max_samples=psi, seed=42))
         for n_trees in (100, 200):
             sub = nodes[nodes["tree_id"] < n_trees]
-            fa = IF.forest_arrays(sub, m.cols, 1)
+            fa = IF.forest_arrays(sub, m.numbers, 1, m.categories)
             fa.model_id = n_trees * 1000 + psi
             forests.append((n_trees, psi, fa))
-    scored = cut_lineage(IF.score(spark, m.df, "txn_id", m.cols, [f for _, _, f in forests]))
+    scored = cut_lineage(IF.score(spark, m.df, "txn_id", m.numbers, [f for _, _, f in forests]))
     rows = []
     for n_trees, psi, fa in forests:
         s = scored.where(F.col("model_id") == fa.model_id)
@@ -223,15 +214,8 @@ def fresh_top50(spark: SparkSession, txns: DataFrame, key: str = "row_id", k: in
     """The ``k`` most unusual rows of a transaction table by a freshly fitted forest (100 trees of
     128 rows, seed 42, 1% contamination) on its behaviour features and type/place/device indicators."""
     feats = cut_lineage(FE.engineer_features(txns.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()), key))
-    levels = PR.fit_levels(feats, PR.CATEGORICAL)
-    names = FE.NUMERIC_FEATURES + PR.indicator_names(levels)
-    cols = PR.internal_names(len(names))
-    df = feats.select(
-        F.col(key),
-        *[F.col(c).cast("double").alias(n) for c, n in zip(FE.NUMERIC_FEATURES, cols)],
-        *[e.alias(n) for e, n in zip(PR.indicator_exprs(levels), cols[len(FE.NUMERIC_FEATURES):])],
-    )
-    m = MX.Matrix(cut_lineage(df), key, names, {"levels": levels})
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FE.NUMERIC_FEATURES]
+    m = MX.Matrix(feats.select(key, *numbers, *PR.CATEGORICAL), key, FE.NUMERIC_FEATURES, PR.CATEGORICAL, None, {}).stored()
     det = Detector(spark, m)
     top = IF.lowest(det.labelled, ["anomaly_score", key], k)
     return top.join(feats.select(key, "user_id", "timestamp", "txn_amount"), key, "inner").select(
@@ -245,16 +229,14 @@ FIRST_NEW = datetime.datetime(2025, 5, 1)
 def load_detector(spark: SparkSession, path: str) -> tuple[IF.ForestArrays, dict]:
     """A stored forest over the columns of its matrix, and what was stored with it."""
     nodes, meta = load_model(spark, path)
-    forest = IF.forest_arrays(IF.load_node_table(nodes), meta["features"], 1)
-    forest.features = PR.internal_names(len(meta["features"]))
-    return forest, meta
+    return IF.forest_arrays(IF.load_node_table(nodes), meta["features"], 1, meta["prep_state"]["categories"]), meta
 
 
 def _stored_scores(spark: SparkSession, features: DataFrame, key: str, path: str) -> tuple[DataFrame, dict]:
     """Raw scores of a feature table under the model stored at ``path``, prepared as at its fitting."""
     forest, meta = load_detector(spark, path)
     matrix = MX.apply_state(features, key, meta["prep_state"])
-    return IF.score(spark, matrix.df, key, matrix.cols, [forest]), meta
+    return IF.score(spark, matrix.df, key, matrix.numbers, [forest]), meta
 
 
 def score_new_transactions(
