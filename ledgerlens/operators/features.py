@@ -329,6 +329,15 @@ def _sliced_histories(
     ).drop("__low")
 
 
+def device_changes(df: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``is_new_device``: 1 where the device differs from the user's previous one, and in its first row.
+
+    The features tell changes of place, so devices take that part here.
+    """
+    rows = df.select(key, "user_id", "timestamp", F.col("device").alias("location"), F.lit("").alias("device"))
+    return sequence_features(rows, key, count_24h=False).select(key, F.col("is_new_location").alias("is_new_device"))
+
+
 def location_change_freq(seq_rows: DataFrame) -> DataFrame:
     """(changes after the first row) / rows, per user, from rows carrying ``is_new_location``."""
     return seq_rows.groupBy("user_id").agg(

@@ -26,6 +26,7 @@ from ledgerlens.plans import logs as PL
 from ledgerlens.plans import stored_forest as SF
 from ledgerlens.plans.common import current_txns, log, out
 from ledgerlens.session import cut_lineage
+from ledgerlens.sources.folder import load_transactions
 from ledgerlens.sources.model_store import load_model, save_model
 from ledgerlens.sources.tables import SOURCE_FIELDS
 
@@ -87,16 +88,36 @@ def _set_aside(spark: SparkSession, base_dir: str, rows: DataFrame, name: str) -
         log.info("%s: %d rows set aside with status %s", name, r["n"], r["status"])
 
 
+def detect_and_explain(spark: SparkSession, usable: DataFrame, key: str, path: str) -> DataFrame:
+    """The most unusual percent of some transactions by a forest fitted on them, each with its reasons.
+
+    ``usable`` has user and time in every row. The model with its feature state is written below ``path``, and so is the
+    report, which has all its columns even when it is empty.
+    """
+    features = cut_lineage(FE.engineer_features(usable, key))
+    detector = Detector(spark, MX.default_matrix(features, key))
+    detector.save(f"{path}/model")
+    return _write_report(spark, _report(detector, usable, key), f"{path}/report")
+
+
 def detect_and_explain_txns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed -> current usable transactions -> matrix -> fitted forest -> flagged rows with reasons."""
     filled = cut_lineage(T.fill_missing(current_txns(spark, base_dir)))
     _set_aside(spark, base_dir, filled, "detect_txns_set_aside")
     usable = filled.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    feats = cut_lineage(FE.engineer_features(usable, "txn_id"))
-    det = Detector(spark, MX.default_matrix(feats, "txn_id"))
-    det.save(out(spark, base_dir, "detect_txns_model"))
-    report = _report(det, usable, "txn_id")
-    return _write_report(spark, report, out(spark, base_dir, "detect_txns_report"))
+    return detect_and_explain(spark, usable, "txn_id", out(spark, base_dir, "detect_txns"))
+
+
+def detect_and_explain_folder(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Load all log files and structured CSV files of a folder and report their unusual transactions.
+
+    Beside the report, ``path`` gets the loaded rows, those without user or time, and the names of files of neither kind.
+    """
+    rows = T.fill_missing(load_transactions(spark, folder, f"{path}/loaded"))
+    bad = T.validate_txns(rows).where(F.col("status") != "ok")
+    bad.write.mode("overwrite").parquet(f"{path}/set_aside")
+    log.info("%s: %d rows without user or time", folder, spark.read.parquet(f"{path}/set_aside").count())
+    return detect_and_explain(spark, rows.where("user_id is not null and timestamp is not null"), "row_id", path)
 
 
 def _parsed_usable(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -115,12 +136,7 @@ def _parsed_usable(spark: SparkSession, base_dir: str, quarantine: str | None =
 
 def detect_and_explain_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log files -> parsed records -> matrix -> fitted forest -> flagged records with reasons."""
-    usable = _parsed_usable(spark, base_dir)
-    feats = cut_lineage(FE.engineer_features(usable, "row_id"))
-    det = Detector(spark, MX.default_matrix(feats, "row_id"))
-    det.save(out(spark, base_dir, "detect_logs_model"))
-    report = _report(det, usable, "row_id")
-    return _write_report(spark, report, out(spark, base_dir, "detect_logs_report"))
+    return detect_and_explain(spark, _parsed_usable(spark, base_dir), "row_id", out(spark, base_dir, "detect_logs"))
 
 
 def explain_logs_with_saved_forest(spark: SparkSession, base_dir: str, contamination: float = 0.01) -> DataFrame:
@@ -267,3 +283,56 @@ def score_new_transactions(
     score = F.col("raw_score") - F.lit(meta["settings"]["threshold"])
     scored = scored.select("txn_id", score.alias("anomaly_score"), F.when(score < 0, -1).otherwise(1).alias("anomaly_label"))
     return _write_report(spark, scored, out(spark, base_dir, "new_txns_scored"))
+
+
+def retrain_and_compare(spark: SparkSession, base_dir: str, contamination: float = 0.01) -> DataFrame:
+    """Transactions that the stored forest or one refitted on the present feed flags, with both verdicts.
+
+    The new forest is stored as a further model with its threshold, and the number of transactions that both, one or
+    neither flag is written beside it.
+    """
+    features = cut_lineage(SF.feature_table(spark, base_dir))
+    forest = SF.stored_forests(spark, base_dir, [1])[0]
+    stored = IF.label(cut_lineage(IF.score(spark, features, "txn_id", forest.features, [forest])), contamination)
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SF.FOREST_FEATURES]
+    detector = Detector(spark, MX.Matrix(features.select("txn_id", *numbers), "txn_id", SF.FOREST_FEATURES, [], None, {}).stored(), model_id=3)
+    (detector.settings["threshold"],) = exact_percentiles(detector.labelled, "raw_score", [contamination])
+    path = out(spark, base_dir, "retrained")
+    save_model(spark, f"{path}/model", detector.nodes, detector.fa.features, detector.settings)
+    verdict = lambda rows, name: rows.select("txn_id", F.col("anomaly_score").alias(f"{name}_score"), F.col("anomaly_label").alias(f"{name}_label"))
+    both = cut_lineage(verdict(stored, "stored").join(verdict(detector.labelled, "new"), "txn_id"))
+    both.groupBy("stored_label", "new_label").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{path}/agreement")
+    return both.where("stored_label = -1 or new_label = -1")
+
+
+COUNTED = {"txn_type": "txn_type_count", "location": "location_count", "device": "device_count"}
+
+
+def detect_with_count_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score transactions by their behaviour and by how common their type, place and device are.
+
+    A new town or handset is then a small count and no new feature. The forest, the counts and the flagged share by what
+    changed since the user's previous transaction are written.
+    """
+    features = cut_lineage(FE.engineer_features(T.usable(current_txns(spark, base_dir)), "txn_id"))
+    path, rows = out(spark, base_dir, "count_encoding"), features
+    for column, name in COUNTED.items():
+        features.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name)).write.mode("overwrite").parquet(f"{path}/{name}")
+        counts = spark.read.parquet(f"{path}/{name}")
+        rows = rows.join(PR.few(counts), column, "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    by_user = FE.device_changes(rows, "txn_id")
+    rows = rows.join(by_user, "txn_id").select(
+        "*",
+        (F.col("is_new_location") - F.col("geo_device_mismatch")).alias("new_location_only"),
+        (F.col("is_new_device") - F.col("geo_device_mismatch")).alias("new_device_only"),
+    )
+    extra = [*COUNTED.values(), "new_location_only", "new_device_only"]
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in [*FE.NUMERIC_FEATURES, *extra]]
+    rows = cut_lineage(rows)
+    detector = Detector(spark, MX.Matrix(rows.select("txn_id", *numbers), "txn_id", [*FE.NUMERIC_FEATURES, *extra], [], None, {}))
+    save_model(spark, f"{path}/model", detector.nodes, detector.fa.features, detector.settings)
+    result = cut_lineage(rows.select("txn_id", *extra, "geo_device_mismatch").join(detector.labelled.select("txn_id", "anomaly_score", "anomaly_label"), "txn_id"))
+    changed = F.when(F.col("geo_device_mismatch") == 1, "both").when(F.col("new_location_only") == 1, "place").when(F.col("new_device_only") == 1, "device").otherwise("neither")
+    shares = result.groupBy(changed.alias("changed")).agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("anomaly_label") == -1).cast("double")).alias("flagged_share"))
+    shares.write.mode("overwrite").parquet(f"{path}/flagged_by_change")
+    return result.drop("geo_device_mismatch")
