@@ -135,8 +135,16 @@ class Merger:
 
     def tokens(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens in ``data``, and how many each has. Equal ones are looked up once."""
+        if not len(starts):
+            return np.zeros(0, "<u4"), starts
         _, some, same = np.unique(slice_hashes(data, starts), return_index=True, return_inverse=True)
         raw, ends = data.tobytes(), np.append(starts[1:], len(data))
+        # Different pre-tokens with one hash are looked up by themselves.
+        sizes, first = ends - starts, starts[some][same]
+        alike = data == data[np.minimum(np.arange(len(data)) + np.repeat(first - starts, sizes), len(data) - 1)]
+        other = np.flatnonzero((sizes != sizes[some][same]) | ~np.logical_and.reduceat(alike, starts))
+        same[other] = len(some) + np.arange(len(other))
+        some = np.append(some, other)
         found = self([raw[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())])
         sizes, flat = np.array([len(x) // 4 for x in found], np.int64), np.frombuffer(b"".join(found), "<u4")
         counts = sizes[same]

@@ -8,7 +8,7 @@ which the budget is spent. That moment follows from the sources' sizes alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import cut_lineage
@@ -46,10 +46,11 @@ def source_targets(sizes: DataFrame, weights: list[int] = WEIGHTS, repeats: int
 
 
 def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: list[int] = WEIGHTS, repeats: int = MOST_REPEATS, seed: int = 11) -> DataFrame:
-    """``key``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` of every row.
+    """``key``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``, ``finish`` and ``lap`` of every row.
 
-    A row is taken whole, ``copies`` times (0 to ``repeats``), when the middle of its turn comes before the end
-    of the mix, so a source misses its target by half a document at most. The order depends on ``seed``, the
+    ``finish`` is the virtual time at which a row has been served, and ``lap`` the time until its next copy. The mix ends when
+    the budget is spent; of a row that is being served then, only the words until then are taken, so the ``taken`` words of a source
+    are its target, rounded. ``copies`` (0 to ``repeats``) counts the last one even if it is cut. The order depends on ``seed``, the
     key and the text; equal rows follow each other. Null and empty texts have size 0 and are never taken.
     """
     rows = df.select(
@@ -80,18 +81,38 @@ def _served(rows: DataFrame, weights: list[int], repeats: int) -> DataFrame:
         "name", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start")
     )
     own = Window.partitionBy("name", "stretch").orderBy("turn", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("start") + F.col("upto") - F.col("size") / 2
-    copies = sum(((middle + F.col("source_size") * k) < F.col("target")).cast("int") for k in range(repeats))
+    end = F.col("start") + F.col("upto")
+    served = [F.least("size", F.greatest(F.lit(0), F.round("target").cast("long") - end + F.col("size") - F.col("source_size") * k)) for k in range(repeats)]
     return (
         queued.withColumn("upto", F.sum("size").over(own))
         .join(starts, ["name", "stretch"])
-        .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
-        .select("key", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .withColumn("copies", sum((words > 0).cast("int") for words in served))
+        .select(
+            "key", "source", "size", "source_size", "target", "copies", sum(served).alias("taken"),
+            (end / F.col("weight")).alias("finish"), (F.col("source_size") / F.col("weight")).alias("lap"),
+        )
     )
 
 
-def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The rows of the mix with their columns unchanged, each as often as it is taken."""
-    taken = mix(df, key, text, source, **options).groupBy(F.col(key).alias("__key")).agg(F.max("copies").alias("__copies"))
-    kept = df.join(taken.where("__copies > 0"), F.col(key).eqNullSafe(F.col("__key")))
-    return kept.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*[F.col(f"`{c}`") for c in df.columns])
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to the end of its ``n``-th word."""
+    pattern = F.concat(F.lit(rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{"), n.cast("string"), F.lit("}"))
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
+
+
+def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", length: str | None = None, **options) -> DataFrame:
+    """The rows of the mix in the order in which they are served, each as often as it is taken.
+
+    Other columns are unchanged, but ``length`` names one that holds the text's length and follows it where the end of the mix
+    cuts a text.
+    """
+    taken = mix(df, key, text, source, **options).where("copies > 0")
+    turn = taken.groupBy(F.col(key).alias("__key")).agg(F.max(F.struct("copies", "taken", "size", "finish", "lap")).alias("__turn"))
+    copies, size = F.col("__turn.copies"), F.col("__turn.size")
+    rows = df.join(turn, F.col(key).eqNullSafe(F.col("__key"))).withColumn("__copy", F.explode(F.sequence(F.lit(1), copies)))
+    left = F.col("__turn.taken") - size * (F.col("__copy") - 1)
+    changed = {text: F.when(left < size, first_words(F.col(text), left)).otherwise(F.col(text))}
+    if length:
+        changed[length] = F.when(left < size, F.length(changed[text])).otherwise(F.col(length)).cast(dict(df.dtypes)[length])
+    served = (F.col("__turn.finish") + F.col("__turn.lap") * (F.col("__copy") - 1)).alias("__served")
+    return rows.select(served, *[changed.get(c, F.col(f"`{c}`")).alias(c) for c in df.columns]).orderBy("__served", key).drop("__served")

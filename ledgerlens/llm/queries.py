@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
-    return mixing.mix(read_table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return mixing.mix(read_table(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "finish")
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

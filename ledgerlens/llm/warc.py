@@ -7,11 +7,15 @@ line ends, so a join of the two tables gives the original records back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 END = "\r\n\r\n"
+#: What a revisit record must name to say that its payload equals an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Digits of base 32 as SQL writes them, and as record digests do.
 BASE_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -27,14 +31,14 @@ def _name(page: str) -> Column:
     return F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Archive ``pages`` (``page_id``, ``url``, ``html``) in the new folder ``path``.
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, written: datetime | None = None) -> None:
+    """Archive ``pages`` (``page_id``, ``url``, ``html``) in the new folder ``path``, with ``written`` (default: now) as their date.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the largest id is the response and
     the others revisit it; shorter payloads are always responses. Null html is an empty payload. Pages with
     equal ids are taken as repeats of one page; a page without an id can't be named and is left out.
     """
-    spark = pages.sparkSession
+    spark, date = pages.sparkSession, (written or datetime.now(timezone.utc)).astimezone(timezone.utc)
     pages = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     described = pages.select("page_id", "url", F.sha2("payload", 256).alias("sha256"), F.octet_length("payload").cast("long").alias("n"))
     kept = described.groupBy("sha256").agg(F.max("page_id").alias("page_id"))
@@ -46,10 +50,10 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     length = F.lit(len(HTTP_HEAD)) + F.when(revisit, 0).otherwise(F.col("n"))
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: "), _name("page_id"),
+        F.lit("\r\nWARC-Record-ID: "), _name("page_id"), F.lit(f"\r\nWARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")), F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), _name("first"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), _name("first"), F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), length.cast("string"), F.lit(END + HTTP_HEAD),
     )
     described.join(first, "sha256").select("page_id", "sha256", header.alias("header")).write.parquet(f"{path}/records")

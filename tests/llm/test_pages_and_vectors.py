@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ def test_archive_round_trip(spark, least):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert tuple(found[i])[1:] == (len(payload), digest, "revisit" if i in refers else "response", refers.get(i))
         head, _, rest = records[i].partition(b"\r\n\r\n")
+        assert (b"\r\nWARC-Profile: " in head) == (i in refers) and re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", head)
         assert head.startswith(b"WARC/1.1\r\n") and f"Content-Length: {len(rest) - 4}".encode() in head
         assert rest.endswith((b"" if i in refers else payload) + b"\r\n\r\n")
 
