@@ -96,8 +96,8 @@ def _served(rows: DataFrame, weights: list[int], repeats: int) -> DataFrame:
 
 def first_words(text: Column, n: Column) -> Column:
     """``text`` up to the end of its ``n``-th word."""
-    pattern = F.concat(F.lit(rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{"), n.cast("string"), F.lit("}"))
-    return F.call_function("regexp_extract", text, pattern, F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*+{WORD}+"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
 
 
 def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", length: str | None = None, **options) -> DataFrame:
