@@ -1,10 +1,11 @@
 """Removing every long string of bytes that stands more than once in a corpus, exactly.
 
 Each window of ``LENGTH`` bytes is named by its anchor, the short string in it that hashes lowest; equal windows
-have equal anchors. So windows whose anchor stands nowhere else need no further look, and where all that
-surrounds an anchor is the same each time, all its windows are repeated. The windows of the other anchors,
-mostly at the edges of shared passages, are sorted: in each shard of texts by a suffix array, and between
-shards by digests of the strings that a shard holds once, or of one for each set of equal ones.
+have equal anchors. So windows whose anchor stands nowhere else need no further look, and places of an anchor
+with the same bytes all around have only repeated windows. Where an anchor has several surroundings, mostly at the
+edges of shared passages, the windows of one place of each are sorted by a suffix array in every shard of texts.
+Between shards, neighbouring windows meet by a digest of the bytes that they share. Only where that digest
+repeats are they told apart, by the few bytes around it.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import mix, text_blocks
-from ledgerlens.session import cut_lineage, ship_package
+from ledgerlens.session import scratch_path, ship_package
 
 LENGTH, ANCHOR = 200, 32
+#: Windows that meet by one digest, if as far from their anchor as each other when divided by this.
+NEAR = 8
 SHARD_BYTES = 2 << 20
 #: Never a byte of UTF-8; it ends each stretch of text in a suffix array.
 END = 0xFF
@@ -44,10 +47,10 @@ def hasher(data: np.ndarray, salt: int):
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Owner, first and last window start, hash of the anchor, and hash of all that its windows cover."""
+    """Owner, first and last window start, place and hash of the anchor, and hash of all that its windows cover."""
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2)
     digest = hasher(data, 1)
     at = np.arange(len(data) - ANCHOR + 1)
     short = digest(at, at + ANCHOR)
@@ -67,7 +70,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
     first, last, place = start[new], start[np.append(new[1:], len(start))[: len(new)] - 1], place[new]
     around = digest(first, last + LENGTH) ^ mix((place - first).astype(np.uint64))
-    return owner[new], first, last, short[place], around
+    return owner[new], first, last, place, short[place], around
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -129,17 +132,18 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, data, offsets in text_blocks(batch, "text", SHARD_BYTES):
-            owner, first, last, anchor, around = anchors(data, offsets)
-            own = [part.column("key").take(pa.array(owner)), pa.array((first - offsets[owner]).astype(np.int32)), pa.array((last - offsets[owner]).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))], ["key", "first", "last", "anchor", "around"])
+            owner, *places, anchor, around = anchors(data, offsets)
+            places = [pa.array((p - offsets[owner]).astype(np.int32)) for p in places]
+            columns = [part.column("key").take(pa.array(owner)), *places, pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "first", "last", "place", "anchor", "around"])
 
 
-def _ranges(part: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, first and last of the structs in a list column; null lists are empty."""
+def _ranges(part: pa.RecordBatch, name: str) -> tuple[np.ndarray, ...]:
+    """Owner and fields of the structs in a list column; null lists are empty."""
     lists = part.column(name)
     sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     flat = lists.flatten()
-    return np.repeat(np.arange(len(part)), sizes), *(flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+    return np.repeat(np.arange(len(part)), sizes), *(flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(flat.type.num_fields))
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -148,40 +152,68 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def _packed(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The ``NEAR - 1`` bytes from each start as one number, the first byte lowest; places outside ``data`` count as 0."""
+    at = starts[:, None] + np.arange(NEAR - 1)
+    letters = np.where((at >= 0) & (at < len(data)), data[np.clip(at, 0, len(data) - 1)], 0).astype(np.int64)
+    return (letters << 8 * np.arange(NEAR - 1)).sum(axis=1)
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run in which the first column counts up by one and the others stay the same."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    new = np.diff(columns[0]) != 1
+    for column in columns[1:]:
+        new |= np.diff(column) != 0
+    breaks = np.flatnonzero(new) + 1
+    return np.append(0, breaks), np.append(breaks, len(columns[0])) - 1
+
+
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each shard knows: ranges that are repeated in it (no digest), and digests of its distinct windows."""
+    """What each shard knows: ranges that are repeated in it (no digest), and its distinct windows in groups.
+
+    The windows of a group share ``LENGTH - NEAR + 1`` bytes, which ``a`` and ``b`` digest; ``left`` and ``right`` are
+    the bytes around these, and ``offset`` tells how far into them the first window starts. Windows that the shard
+    holds several times are sent once, not as ``mine``, so that other shards can meet them.
+    """
     for batch in batches:
         for part, data, offsets in text_blocks(batch, "text", SHARD_BYTES):
-            owner, first, last = _ranges(part, "ranges")
-            first, last = first + offsets[owner], last + offsets[owner]
-            wanted = _covered(len(data), first, last + 1)
-            taken = _covered(len(data), first, last + LENGTH)
+            owner, first, last, place = _ranges(part, "ranges")
+            first, last, place = (x + offsets[owner] for x in (first, last, place))
+            anchor = np.full(len(data), -1)
+            sizes = last - first + 1
+            anchor[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)] = np.repeat(place, sizes)
             row = np.repeat(np.arange(len(part)), np.diff(offsets))
-            place = np.flatnonzero(taken)
-            breaks = np.flatnonzero((np.diff(place) != 1) | (np.diff(row[place]) != 0)) + 1
-            text, place = np.insert(data[place], breaks, END), np.insert(place, breaks, -1)
+            taken = np.flatnonzero(_covered(len(data), first, last + LENGTH))
+            breaks = np.flatnonzero((np.diff(taken) != 1) | (np.diff(row[taken]) != 0)) + 1
+            text, taken = np.insert(data[taken], breaks, END), np.insert(taken, breaks, -1)
             order = suffix_array(text)
-            shared = common_prefixes(text, order)[order] >= LENGTH
-            lead = np.flatnonzero(~shared)
-            group = np.cumsum(~shared) - 1
-            many = np.diff(np.append(lead, len(order))) > 1
-            start = place[order]
-            asked = (start >= 0) & wanted[np.maximum(start, 0)]
-            known = np.sort(start[asked & many[group]])
-            single = start[asked & ~many[group]]
-            sets = start[lead[many]]
-            sets = sets[(sets >= 0)]
-            cut = np.flatnonzero((np.diff(known, prepend=-9) != 1) | (np.diff(row[known], prepend=-1) != 0)) if len(known) else known
-            low, high = known[cut], known[np.append(cut[1:], len(known))[: len(cut)] - 1]
-            begin, stop = np.concatenate([low, single, sets]), np.concatenate([high, single, sets])
-            named = np.arange(len(begin)) >= len(low)
-            mine = np.arange(len(begin)) < len(low) + len(single)
-            digests = [np.where(named, hasher(data, salt)(begin, np.minimum(begin + LENGTH, len(data))), 0).view(np.int64) for salt in (1, 5)]
-            keys = part.column("key").take(pa.array(row[begin]))
-            base = offsets[row[begin]]
-            columns = [pa.array(d, mask=~named) for d in digests]
-            columns += [keys, pa.array((begin - base).astype(np.int32), mask=~mine), pa.array((stop - base).astype(np.int32), mask=~mine)]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "key", "first", "last"])
+            group = np.cumsum(common_prefixes(text, order)[order] < LENGTH) - 1
+            start = taken[order]
+            asked = (start >= 0) & (anchor[start] >= 0)
+            many = np.bincount(group)[group[asked]] > 1 if len(group) else np.zeros(0, bool)
+            lead = np.diff(group[asked], prepend=-1) != 0
+            start = start[asked]
+            known = np.sort(start[many])
+            low, high = _runs(known, row[known])
+            low, high = known[low], known[high]
+            sent = np.flatnonzero(~many | lead)
+            sent = sent[np.argsort(start[sent])]
+            at, mine = start[sent], ~many[sent]
+            core = anchor[at] - (anchor[at] - at) // NEAR * NEAR
+            begin, end = _runs(at, core, mine, row[at])
+            core, mine, begin, end = core[begin], mine[begin], at[begin], at[end]
+            firsts, lasts = np.append(low, begin), np.append(high, end)
+            none = np.zeros(len(low), np.int64)
+            named = np.arange(len(firsts)) >= len(low)
+            digests = [hasher(data, salt)(core, core + LENGTH - NEAR + 1).view(np.int64) for salt in (1, 5)]
+            around = [_packed(data, core - NEAR + 1), _packed(data, core + LENGTH - NEAR + 1), begin - core + NEAR - 1]
+            owner = row[firsts]
+            columns = [pa.array(np.append(none, c), mask=~named) for c in (*digests, *around)]
+            columns += [pa.array(np.append(none == 0, mine)), part.column("key").take(pa.array(owner))]
+            columns += [pa.array((x - offsets[owner]).astype(np.int32)) for x in (firsts, lasts)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "left", "right", "offset", "mine", "key", "first", "last"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +245,43 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ship_package(df.sparkSession)
     kind = dict(df.dtypes)[key]
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, anchor long, around long")
-    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-    repeated = cut_lineage(repeated.where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("whole")))
-    live = cut_lineage(found.join(repeated, "anchor").select("key", "first", "last", "whole"))
-    by_text = lambda rows: rows.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")).withColumnRenamed("key", "own")
-    edges = texts.join(by_text(live.where(~F.col("whole"))), F.col("key").eqNullSafe(F.col("own"))).select("key", "text", "ranges")
-    rows = cut_lineage(edges.mapInArrow(_window_rows, f"a long, b long, key {kind}, first int, last int"))
-    places = F.count(F.lit(1)).over(Window.partitionBy("a", "b"))
-    shared = rows.where("a is not null").withColumn("places", places).where("places > 1 and first is not null")
-    ranges = live.where("whole").select("key", "first", "last").union(rows.where("a is null").select("key", "first", "last")).union(shared.select("key", "first", "last"))
-    final = texts.join(by_text(ranges), F.col("key").eqNullSafe(F.col("own")), "left").select("key", "text", "ranges")
+    by_text = lambda rows, *fields: rows.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("ranges")).withColumnRenamed("key", "own")
+    same_key = F.col("key").eqNullSafe(F.col("own"))
+    several = lambda rows, *names: _stored(rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+
+    found = _stored(texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, place int, anchor long, around long"))
+    found = found.join(several(found, "anchor"), "anchor")
+    one = F.min(F.struct("key", "first", "last", "place")).alias("one")
+    surroundings = _stored(found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), one))
+    whole = found.join(surroundings.where("n > 1").select("anchor", "around"), ["anchor", "around"])
+    edges = surroundings.join(several(surroundings, "anchor"), "anchor").select("one.*")
+
+    wanted = texts.join(by_text(edges, "first", "last", "place"), same_key).select("key", "text", "ranges")
+    schema = f"a long, b long, left long, right long, offset long, mine boolean, key {kind}, first int, last int"
+    rows = _stored(wanted.mapInArrow(_window_rows, schema))
+    groups = rows.where("a is not null")
+    windows = _stored(_single_windows(groups.join(several(groups, "a"), "a")))
+    shared = windows.where("mine").join(several(windows, "a", "b", "rest"), ["a", "b", "rest"])
+
+    ranges = [r.select("key", "first", "last") for r in (whole, rows.where("a is null"), shared.withColumn("last", F.col("first")))]
+    ranges = by_text(ranges[0].union(ranges[1]).union(ranges[2]), "first", "last")
+    final = texts.join(ranges, same_key, "left").select("key", "text", "ranges")
     return final.mapInArrow(_cut, f"key {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key)
+
+
+def _single_windows(groups: DataFrame) -> DataFrame:
+    """Each window of the groups, named by the digests of its group and the ``rest`` of its bytes.
+
+    A window that starts ``i`` bytes into ``left`` has all of that from there on, and the first ``i`` bytes of ``right``.
+    """
+    bits = "cast(8 * i as int)"
+    rest = f"shiftleft(i, {8 * (NEAR - 1)}) | shiftleft(shiftright(left, {bits}), {bits}) | (right & (shiftleft(1L, {bits}) - 1))"
+    each = groups.withColumn("i", F.explode(F.expr("sequence(offset, offset + last - first)")))
+    return each.select("a", "b", F.expr(rest).alias("rest"), "mine", "key", F.expr("cast(first + i - offset as int)").alias("first"))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a compressed table on shared storage, whose true size decides how it is joined."""
+    path = scratch_path(df.sparkSession, "strings")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
