@@ -250,38 +250,43 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     several = lambda rows, *names: _stored(rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
 
     found = _stored(texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, place int, anchor long, around long"))
-    found = found.join(several(found, "anchor"), "anchor")
     one = F.min(F.struct("key", "first", "last", "place")).alias("one")
-    surroundings = _stored(found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), one))
+    surroundings = found.join(several(found, "anchor"), "anchor").groupBy("anchor", "around")
+    surroundings = _stored(surroundings.agg(F.count(F.lit(1)).alias("n"), one))
     whole = found.join(surroundings.where("n > 1").select("anchor", "around"), ["anchor", "around"])
+    whole = _stored(whole.select("key", "first", "last"))
     edges = surroundings.join(several(surroundings, "anchor"), "anchor").select("one.*")
 
     wanted = texts.join(by_text(edges, "first", "last", "place"), same_key).select("key", "text", "ranges")
     schema = f"a long, b long, left long, right long, offset long, mine boolean, key {kind}, first int, last int"
     rows = _stored(wanted.mapInArrow(_window_rows, schema))
     groups = rows.where("a is not null")
-    windows = _stored(_single_windows(groups.join(several(groups, "a"), "a")))
-    shared = windows.where("mine").join(several(windows, "a", "b", "rest"), ["a", "b", "rest"])
+    windows = _single_windows(_stored(groups.join(several(groups, "a"), "a")))
+    shared = windows.where("mine").join(several(windows, "a", "b"), ["a", "b"])
+    shared = _stored(shared.select("key", "first", F.col("first").alias("last")))
 
-    ranges = [r.select("key", "first", "last") for r in (whole, rows.where("a is null"), shared.withColumn("last", F.col("first")))]
-    ranges = by_text(ranges[0].union(ranges[1]).union(ranges[2]), "first", "last")
+    ranges = by_text(whole.union(rows.where("a is null").select("key", "first", "last")).union(shared), "first", "last")
     final = texts.join(ranges, same_key, "left").select("key", "text", "ranges")
     return final.mapInArrow(_cut, f"key {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key)
 
 
 def _single_windows(groups: DataFrame) -> DataFrame:
-    """Each window of the groups, named by the digests of its group and the ``rest`` of its bytes.
+    """Each window of the groups, named by the digests of its group, the second one mixed with the rest of its bytes.
 
     A window that starts ``i`` bytes into ``left`` has all of that from there on, and the first ``i`` bytes of ``right``.
     """
     bits = "cast(8 * i as int)"
     rest = f"shiftleft(i, {8 * (NEAR - 1)}) | shiftleft(shiftright(left, {bits}), {bits}) | (right & (shiftleft(1L, {bits}) - 1))"
     each = groups.withColumn("i", F.explode(F.expr("sequence(offset, offset + last - first)")))
-    return each.select("a", "b", F.expr(rest).alias("rest"), "mine", "key", F.expr("cast(first + i - offset as int)").alias("first"))
+    return each.select("a", F.xxhash64("b", F.expr(rest)).alias("b"), "mine", "key", F.expr("cast(first + i - offset as int)").alias("first"))
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a compressed table on shared storage, whose true size decides how it is joined."""
+    """``df`` written as a compressed table on shared storage, whose true size decides how it is joined.
+
+    Spark deletes the shuffle files of a finished step once its driver collects garbage, so that is asked for here.
+    """
     path = scratch_path(df.sparkSession, "strings")
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.parquet(path)
