@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.blocks import mix, text_blocks
@@ -245,27 +245,32 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ship_package(df.sparkSession)
     kind = dict(df.dtypes)[key]
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    by_text = lambda rows, *fields: rows.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("ranges")).withColumnRenamed("key", "own")
-    same_key = F.col("key").eqNullSafe(F.col("own"))
-    several = lambda rows, *names: _stored(rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Null keys are equal inside a struct; a null-safe join would shuffle the grouped ranges again.
+    by_text = lambda rows, *fields: rows.groupBy(F.struct("key").alias("own")).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
+    same_key = F.struct("key") == F.col("own")
+    steps = _Steps(df.sparkSession)
+    several = lambda rows, *names: steps.store(rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
 
-    found = _stored(texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, place int, anchor long, around long"))
+    found = steps.store(texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, place int, anchor long, around long"))
     one = F.min(F.struct("key", "first", "last", "place")).alias("one")
     surroundings = found.join(several(found, "anchor"), "anchor").groupBy("anchor", "around")
-    surroundings = _stored(surroundings.agg(F.count(F.lit(1)).alias("n"), one))
+    surroundings = steps.store(surroundings.agg(F.count(F.lit(1)).alias("n"), one))
     whole = found.join(surroundings.where("n > 1").select("anchor", "around"), ["anchor", "around"])
-    whole = _stored(whole.select("key", "first", "last"))
+    whole = steps.store(whole.select("key", "first", "last"))
+    steps.drop(found)
     edges = surroundings.join(several(surroundings, "anchor"), "anchor").select("one.*")
 
     wanted = texts.join(by_text(edges, "first", "last", "place"), same_key).select("key", "text", "ranges")
     schema = f"a long, b long, left long, right long, offset long, mine boolean, key {kind}, first int, last int"
-    rows = _stored(wanted.mapInArrow(_window_rows, schema))
+    rows = steps.store(wanted.mapInArrow(_window_rows, schema))
+    known = steps.store(rows.where("a is null").select("key", "first", "last"))
     groups = rows.where("a is not null")
-    windows = _single_windows(_stored(groups.join(several(groups, "a"), "a")))
+    windows = _single_windows(steps.store(groups.join(several(groups, "a"), "a")))
+    steps.drop(rows)
     shared = windows.where("mine").join(several(windows, "a", "b"), ["a", "b"])
-    shared = _stored(shared.select("key", "first", F.col("first").alias("last")))
+    shared = steps.store(shared.select("key", "first", F.col("first").alias("last")))
 
-    ranges = by_text(whole.union(rows.where("a is null").select("key", "first", "last")).union(shared), "first", "last")
+    ranges = by_text(whole.union(known).union(shared), "first", "last")
     final = texts.join(ranges, same_key, "left").select("key", "text", "ranges")
     return final.mapInArrow(_cut, f"key {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary").withColumnRenamed("key", key)
 
@@ -281,12 +286,24 @@ def _single_windows(groups: DataFrame) -> DataFrame:
     return each.select("a", F.xxhash64("b", F.expr(rest)).alias("b"), "mine", "key", F.expr("cast(first + i - offset as int)").alias("first"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a compressed table on shared storage, whose true size decides how it is joined.
+class _Steps:
+    """Tables that one run writes for itself on shared storage, compressed, and deletes once later steps no longer read them."""
 
-    Spark deletes the shuffle files of a finished step once its driver collects garbage, so that is asked for here.
-    """
-    path = scratch_path(df.sparkSession, "strings")
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.parquet(path)
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df``, written and read again.
+
+        Spark deletes the shuffle files of a finished step once its driver collects garbage, so that is asked for.
+        """
+        path = scratch_path(self.spark, "strings")
+        df.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
+        table = self.spark.read.parquet(path)
+        self.paths[id(table)] = path
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table)))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
