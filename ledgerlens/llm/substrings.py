@@ -252,13 +252,14 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     several = lambda rows, *names: steps.store(rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
 
     found = steps.store(texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, place int, anchor long, around long"))
-    one = F.min(F.struct("key", "first", "last", "place")).alias("one")
-    surroundings = found.join(several(found, "anchor"), "anchor").groupBy("anchor", "around")
-    surroundings = steps.store(surroundings.agg(F.count(F.lit(1)).alias("n"), one))
-    whole = found.join(surroundings.where("n > 1").select("anchor", "around"), ["anchor", "around"])
-    whole = steps.store(whole.select("key", "first", "last"))
+    surroundings = steps.store(found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n")))
+    edge = several(surroundings, "anchor").withColumn("edge", F.lit(True))
+    surroundings = surroundings.join(edge, "anchor", "left").where("n > 1 or edge")
+    live = steps.store(found.join(surroundings, ["anchor", "around"]))
     steps.drop(found)
-    edges = surroundings.join(several(surroundings, "anchor"), "anchor").select("one.*")
+    whole = steps.store(live.where("n > 1").select("key", "first", "last"))
+    one = F.min(F.struct("key", "first", "last", "place")).alias("one")
+    edges = live.where("edge").groupBy("anchor", "around").agg(one).select("one.*")
 
     wanted = texts.join(by_text(edges, "first", "last", "place"), same_key).select("key", "text", "ranges")
     schema = f"a long, b long, left long, right long, offset long, mine boolean, key {kind}, first int, last int"
