@@ -254,9 +254,10 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     found = steps.store(texts.mapInArrow(_anchor_rows, f"key {kind}, first int, last int, place int, anchor long, around long"))
     surroundings = steps.store(found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n")))
     edge = several(surroundings, "anchor").withColumn("edge", F.lit(True))
-    surroundings = surroundings.join(edge, "anchor", "left").where("n > 1 or edge")
-    live = steps.store(found.join(surroundings, ["anchor", "around"]))
+    shared = surroundings.join(edge, "anchor", "left").where("n > 1 or edge")
+    live = steps.store(found.join(shared, ["anchor", "around"]))
     steps.drop(found)
+    steps.drop(surroundings)
     whole = steps.store(live.where("n > 1").select("key", "first", "last"))
     one = F.min(F.struct("key", "first", "last", "place")).alias("one")
     edges = live.where("edge").groupBy("anchor", "around").agg(one).select("one.*")
@@ -264,6 +265,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     wanted = texts.join(by_text(edges, "first", "last", "place"), same_key).select("key", "text", "ranges")
     schema = f"a long, b long, left long, right long, offset long, mine boolean, key {kind}, first int, last int"
     rows = steps.store(wanted.mapInArrow(_window_rows, schema))
+    steps.drop(live)
     known = steps.store(rows.where("a is null").select("key", "first", "last"))
     groups = rows.where("a is not null")
     windows = _single_windows(steps.store(groups.join(several(groups, "a"), "a")))
