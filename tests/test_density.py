@@ -113,3 +113,15 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_no_rows_make_no_clusters(spark):
     df = spark.createDataFrame([], "row_id long, a double, b double")
     assert DN.dbscan(spark, df, "row_id", ["a", "b"]).collect() == []
+
+
+def test_rows_visit_every_near_area_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(DN, "CHUNK_ROWS", 16)
+    x = np.random.default_rng(5).uniform(-20, 20, (800, 3))
+    rows = spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(x)], "k long, x binary")
+    cuts = DN._areas(rows)
+    areas = DN._bounded(cuts, DN._chunked(rows, cuts))
+    own, near = areas.of(x), areas.near(x, 1.5)
+    for i, row in enumerate(x):
+        assert set(own[((x - row) ** 2).sum(1) <= 1.5**2]) <= set(near[i])
+    assert np.mean([len(found) for found in near]) < len(areas.low) / 4
