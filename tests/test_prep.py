@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from helpers import assert_frames_match, duck
+from ledgerlens.operators import matrix as MX
 from ledgerlens.operators import prep as PR
 from ledgerlens.plans import prep as P
 from ledgerlens.plans import prep_sql as S
@@ -51,3 +52,14 @@ def test_default_matrix_is_rectangular(spark, sf001):
     per_row = long.groupby("txn_id")["feature"].apply(tuple)
     assert per_row.nunique() == 1
     assert long["value"].notna().all()
+
+
+@pytest.mark.parametrize("categories", [["kind"], ["kind", "place"]])
+def test_long_matrix_names_every_level_in_compiled_code(spark, categories):
+    df = spark.createDataFrame([(1, 0.5, "a", "x"), (2, 1.5, None, "y"), (2, 1.5, "b", None)], "id long, n double, kind string, place string")
+    long = MX.Matrix(df, "id", ["n"], categories, None, {}).long()
+    levels = [(c, v) for c, values in (("kind", "ab"), ("place", "xy")) if c in categories for v in values]
+    want = [(r["id"], "n", r["n"]) for r in df.collect()] + [(r["id"], f"{c}_{v}", float(r[c] == v)) for r in df.collect() for c, v in levels]
+    assert sorted(map(tuple, long.collect())) == sorted(want)
+    # Functions over arrays are interpreted for each value, which took most of the time.
+    assert "lambda" not in long._jdf.queryExecution().toString()
