@@ -120,3 +120,13 @@ def test_results_stand_beside_every_transaction(spark, sf0001):
     flagged = body["anomaly_label"] == -1
     assert flagged.any() and (body["explanation"].notna() == flagged).all()
     assert body.loc[flagged, "explanation"].str.startswith(EX.PREFIX).all()
+
+
+def test_leaves_below_a_node_share_a_table():
+    """A full tree over three features has eight leaves, but one lookup for each feature is enough."""
+    inner = [(n, int(math.log2(n + 1)), "abc"[n % 3], 0.1 * n) for n in range(7)]
+    leaves = [(n, 3, None, None) for n in range(7, 15)]
+    table = pd.DataFrame(inner + leaves, columns=["node_id", "depth", "feature", "threshold"])
+    table = table.assign(tree_id=0, model_id=1, n_samples=[8, 4, 4, 2, 2, 2, 2] + [1] * 8)
+    tables = TS.build_tables(IF.forest_arrays(table, ["a", "b", "c"], 1))
+    assert [len(t.features) for t in tables.trees] == [3]
