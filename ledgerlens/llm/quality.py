@@ -3,25 +3,29 @@
 A document labelled good is preferred to one labelled bad. Bradley-Terry's model gives each document a
 strength, here linear in properties of its text, and the chance that one is preferred is the logistic
 function of the difference. Documents are then accepted above a quantile of the strengths.
+
+Every labelled document is compared with all of the other kind. As only strengths matter there, documents are summed up in
+groups of nearly equal strength, and each document meets the groups of the other kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.blocks import slice_hashes, text_blocks, word_starts
-from ledgerlens.session import ship_package
+from ledgerlens.operators.quantiles import exact_percentiles
+from ledgerlens.session import cut_lineage, ship_package
 
-#: Most labelled documents that are read for learning: those with the lowest hash of their id.
-MAX_LABELLED = 40_000
-PAIRS = 200_000
+#: Groups of nearly equal strength that the documents of each kind are summed up in.
+GROUPS = 128
 #: Score of a document whose strength lies exactly at the accepting quantile.
 ACCEPT = 0.3
 
@@ -69,25 +73,77 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(above, -500, 500)))
 
 
-def learn_ranking(properties: np.ndarray, good: np.ndarray, reject: float | None = None, seed: int = 7) -> Ranking:
-    """Fit by Newton steps on the logistic loss of pairs of one good and one bad document.
+def _total(rows: DataFrame, shape: tuple[int, ...], part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``part(properties, good)`` over all rows, added up inside the tasks first."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(shape)
+        for batch in batches:
+            if len(batch):
+                total += part(np.stack(batch["properties"]), batch["good"].to_numpy() == 1)
+        place = np.flatnonzero(total)
+        yield pd.DataFrame({"place": place, "part": total.ravel()[place]})
+
+    found = rows.mapInPandas(run, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toPandas()
+    total = np.zeros(int(np.prod(shape)))
+    total[found["place"]] = found["part"]
+    return total.reshape(shape)
+
+
+def learn_ranking(rows: DataFrame, reject: float | None = None) -> Ranking:
+    """Fit by Newton steps on the mean logistic loss of all pairs of one good and one bad document.
 
-    ``reject`` is the share of documents below the cut; by default that of the bad ones. Without both
-    kinds there is nothing to prefer, and every document scores 1.
+    ``rows`` holds ``properties`` and ``good`` (1 or 0) of each document. ``reject`` is the share of documents below the cut;
+    by default that of the bad ones. Without both kinds there is nothing to prefer, and every document scores 1.
     """
-    if not good.any() or good.all():
+    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    if len(counts) < 2:
         return Ranking(np.zeros(0), 0.0)
-    draw = np.random.default_rng(seed)
-    better, worse = (draw.choice(np.flatnonzero(x), PAIRS) for x in (good, ~good))
-    gap = properties[better] - properties[worse]
-    weights = np.zeros(gap.shape[1])
+    n, pairs = sum(counts.values()), counts[0] * counts[1]
+    width = len(rows.first()["properties"])
+    with_one = lambda x: np.column_stack([np.ones(len(x)), x])
+    moments = _total(rows, (width + 1, width + 1), lambda x, good: with_one(x).T @ with_one(x)) / n
+    mean, spread = moments[0, 1:], moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+    weights = np.zeros(width)
     for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = gap.T @ wrong / len(gap) - 1e-4 * weights
-        bend = (gap * (wrong * (1 - wrong))[:, None]).T @ gap / len(gap) + 1e-4 * np.eye(len(weights))
+        middle, scale = mean @ weights, 2 * np.sqrt(max(weights @ spread @ weights, 1e-18))
+
+        def grouped(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+            z = (x @ weights - middle) / scale
+            group = np.minimum((0.5 + z / np.sqrt(1 + z * z) / 2) * GROUPS, GROUPS - 1).astype(int)
+            sums = np.zeros((2, GROUPS, width + 1))
+            np.add.at(sums, (good.astype(int), group), with_one(x))
+            return sums
+
+        sums = _total(rows, (2, GROUPS, width + 1), grouped)
+        size = sums[:, :, 0]
+        centre = sums[:, :, 1:] / np.maximum(size, 1)[:, :, None]
+
+        def against(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+            """Slope, then what the documents' own properties and those of their counterparts add to the bend."""
+            out = np.zeros((1 + 2 * width, width))
+            for kind, sign in ((0, -1), (1, 1)):
+                own = x[good == bool(kind)]
+                gap = sign * ((own @ weights)[:, None] - (centre[1 - kind] @ weights)[None, :])
+                wrong = 1 / (1 + np.exp(np.clip(gap, -500, 500)))
+                bend = wrong * (1 - wrong) * size[1 - kind]
+                out[0] += sign * (wrong @ size[1 - kind]) @ own
+                out[1 : 1 + width] += (own * bend.sum(axis=1)[:, None]).T @ own
+                out[1 + width :] += own.T @ (bend @ centre[1 - kind])
+            return out
+
+        found = _total(rows, (1 + 2 * width, width), against) / pairs
+        slope = found[0] - 1e-4 * weights
+        # Both kinds add each product of a good and a bad document once, in either order.
+        bend = found[1 : 1 + width] - (found[1 + width :] + found[1 + width :].T) / 2 + 1e-4 * np.eye(width)
         step = np.linalg.solve(bend, slope)
-        weights += step * min(1, 5 / max(np.abs(step).max(), 1e-9))
-    return Ranking(weights, float(np.quantile(properties @ weights, (~good).mean() if reject is None else reject)))
+        weights = weights + step * min(1, 5 / max(np.abs(step).max(), 1e-9))
+        if np.abs(step).max() < 1e-3:
+            break
+    strength = F.pandas_udf(lambda p: pd.Series(np.stack(p) @ weights if len(p) else [], dtype="float64"), "double")
+    strengths = cut_lineage(rows.select(strength("properties").alias("strength")))
+    (cut,) = exact_percentiles(strengths, "strength", [counts[0] / n if reject is None else reject])
+    return Ranking(weights, cut)
 
 
 def _map(df: DataFrame, text: str, name: str, kind: T.DataType, make) -> DataFrame:
@@ -103,14 +159,12 @@ def _map(df: DataFrame, text: str, name: str, kind: T.DataType, make) -> DataFra
     return df.mapInArrow(run, T.StructType([*kept, T.StructField(name, kind)]))
 
 
-def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", max_labelled: int = MAX_LABELLED) -> Ranking:
-    """Learn from ``labels`` (``key`` and ``label``, 1 good and 0 bad; others are ignored) and the texts they name."""
-    chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).alias("__good"))
-    chosen = chosen.orderBy(F.xxhash64(key), key, "__good").limit(max_labelled)
-    rows = documents.select(key, text).join(F.broadcast(chosen), key).select(text, "__good")
-    learned = _map(rows, text, "__properties", T.ArrayType(T.DoubleType()), lambda p: pa.array(list(p), pa.list_(pa.float64()))).select("__good", "__properties").toPandas()
-    learned = learned.iloc[np.lexsort(np.stack(learned["__properties"]).T)] if len(learned) else learned
-    return learn_ranking(np.stack(learned["__properties"]), learned["__good"].to_numpy() == 1) if len(learned) else Ranking(np.zeros(0), 0.0)
+def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Ranking:
+    """Learn from all ``labels`` (``key`` and ``label``, 1 good and 0 bad; others are ignored) and the texts they name."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("good"))
+    # Texts are measured before the join, as their properties are much smaller.
+    measured = _map(documents.select(key, text), text, text, T.ArrayType(T.DoubleType()), lambda p: pa.array(list(p), pa.list_(pa.float64())))
+    return learn_ranking(cut_lineage(measured.join(known, key).select(F.col(text).alias("properties"), "good")))
 
 
 def score(df: DataFrame, ranking: Ranking, text: str = "text", name: str = "score") -> DataFrame:

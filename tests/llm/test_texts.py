@@ -55,6 +55,19 @@ def test_quality_ranks_unseen_texts(spark):
     assert quality.keep_good(df, quality.fit(df, labels.limit(0))).count() == len(texts)
 
 
+def test_quality_learns_from_all_labels_and_pairs(spark):
+    """Against the loss of every pair written out; a single weight leaves one number to find."""
+    rng = np.random.default_rng(5)
+    good = rng.integers(0, 2, 300)
+    x = rng.normal(0.4 + 0.2 * good, 0.2)
+    rows = spark.createDataFrame([([float(v)], int(g)) for v, g in zip(x, good)], "properties array<double>, good int")
+    found = quality.learn_ranking(rows)
+    gap = (x[good == 1][:, None] - x[good == 0][None, :]).ravel()
+    slope = (gap / (1 + np.exp(gap * found.weights[0]))).mean() - 1e-4 * found.weights[0]
+    assert found.weights[0] > 1 and abs(slope) < 1e-4
+    assert found.cut == pytest.approx(np.quantile(x * found.weights[0], (good == 0).mean()))
+
+
 def test_languages_of_mixed_text(spark):
     rng = random.Random(2)
     word = {"x": lambda: "".join(rng.choices("abcde", k=5)), "y": lambda: "".join(rng.choices("fghij", k=5)), "z": lambda: "".join(rng.choices("абвгд", k=5))}
