@@ -125,3 +125,21 @@ def test_rows_visit_every_near_area_and_few_others(spark, monkeypatch):
     for i, row in enumerate(x):
         assert set(own[((x - row) ** 2).sum(1) <= 1.5**2]) <= set(near[i])
     assert np.mean([len(found) for found in near]) < len(areas.low) / 4
+
+
+def test_groups_stay_small_in_a_dense_area(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Most rows lie close together, some are equal, and a few are far from everything.
+    x = np.vstack([rng.normal(size=(2000, 2)), np.zeros((300, 2)), [[900.0, 0.0], [0.0, -700.0], [901.0, 1.0]]])
+    nearest = DN._nearest
+
+    def watched(x, hosts, *rest):
+        assert max(len(x), len(hosts)) <= 4 * 128
+        return nearest(x, hosts, *rest)
+
+    monkeypatch.setattr(DN, "GROUP_VALUES", 2 * 128)
+    monkeypatch.setattr(DN, "_nearest", watched)
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    got = DN.k_distance(spark, df, "id", ["a", "b"], 4).toPandas().sort_values("id")
+    assert list(got["id"]) == list(range(len(x)))
+    assert np.allclose(got["k_distance"], brute_kdist(x, 4), rtol=1e-12, atol=0)
