@@ -143,3 +143,35 @@ def test_groups_stay_small_in_a_dense_area(spark, monkeypatch):
     got = DN.k_distance(spark, df, "id", ["a", "b"], 4).toPandas().sort_values("id")
     assert list(got["id"]) == list(range(len(x)))
     assert np.allclose(got["k_distance"], brute_kdist(x, 4), rtol=1e-12, atol=0)
+
+
+def test_core_rows_found_late_add_no_labels(spark, monkeypatch):
+    # Made-up points in a line: the outermost of each chunk have enough neighbours only together with the next chunk's.
+    visits, visit = [], DN._visit
+
+    def counted(visitors, hosts, *rest):
+        visits.append((visitors.count(), hosts.select("area", "chunk").distinct().count()))
+        return visit(visitors, hosts, *rest)
+
+    monkeypatch.setattr(DN, "CHUNK_ROWS", 100)
+    monkeypatch.setattr(DN, "_visit", counted)
+    df = spark.range(2000).selectExpr("id", "double(id) as a")
+    found = DN.dbscan(spark, df, "id", ["a"], 1.0, 3).toPandas()
+    assert (found["cluster"] == 0).all() and (~found["is_core"]).sum() == 2
+    late, heads = visits[0], visits[2]
+    assert late[0] > late[1] > 5
+    assert heads[0] == heads[1]
+
+
+def test_areas_near_rows_of_flags_and_numbers():
+    # Made-up coordinates: two are always 0 or 1, one is any number, and the last area has no rows.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 2, (300, 2)), rng.normal(0, 3, 300)])
+    own = np.arange(300) % 20
+    low = np.array([x[own == a].min(axis=0) for a in range(20)] + [[np.inf] * 3])
+    high = np.array([x[own == a].max(axis=0) for a in range(20)] + [[np.inf] * 3])
+    none = np.zeros(0, int)
+    found = DN.Areas(none, none, none, none, low, high).near(x, 0.5)
+    for row, areas in zip(x, found):
+        gap = np.maximum(np.maximum(low[:20] - row, row - high[:20]), 0.0)
+        assert list(areas) == list(np.flatnonzero((gap**2).sum(axis=1) <= 0.25))
